@@ -1,7 +1,8 @@
 """Layered storage: raw and mart tables as Parquet folders, staging and
 intermediate models as views, found by layer and name.
 
-Tables live at ``<root>/<layer>/<name>``.  A table counts as complete only
+Tables live at ``<root>/<layer>/<name>.parquet``, so a layer folder can be
+read like any folder of raw tables.  A table counts as complete only
 when Spark's job commit has left its ``_SUCCESS`` marker, so a reader never
 mistakes a half-written replacement for a finished one.  Views are session
 temporary views named ``<layer>__<name>`` over their inputs.
@@ -33,7 +34,12 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}")
-        return f"{self.root.rstrip('/')}/{layer}/{name}"
+        return f"{self.layer_dir(layer)}/{name}.parquet"
+
+    def layer_dir(self, layer: str) -> str:
+        if layer not in LAYERS:
+            raise ValueError(f"unknown layer {layer!r}")
+        return f"{self.root.rstrip('/')}/{layer}"
 
     def exists(self, layer: str, name: str) -> bool:
         return path_exists(self.spark, self.path(layer, name) + "/_SUCCESS")
