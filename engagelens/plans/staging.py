@@ -46,9 +46,17 @@ def _data_columns(raw: DataFrame) -> list[str]:
 def _latest(raw: DataFrame, key: Column, order: list[Column] | None = None) -> DataFrame:
     """Winning raw row per clean key, with the load id ranked after ``order``."""
     order = list(order or [])
+    columns = _data_columns(raw)
     if LOAD_ID in raw.columns:
         order.append(F.col(LOAD_ID))
-    return greatest_per_key(raw, key, "__content_key", order, _data_columns(raw))
+        columns.append(LOAD_ID)
+    return greatest_per_key(raw, key, "__content_key", order, columns)
+
+
+def _with_load_id(out: DataFrame, names: tuple[str, ...], keep: bool) -> DataFrame:
+    if keep:
+        return out.select(*names, LOAD_ID)
+    return out.select(*names)
 
 
 def stg_instagram_media(raw: DataFrame) -> DataFrame:
@@ -79,7 +87,8 @@ def stg_instagram_insights(raw: DataFrame) -> DataFrame:
     return out.select(*STG_INSTAGRAM_INSIGHTS)
 
 
-def stg_tiktok_posts(raw: DataFrame) -> DataFrame:
+def stg_tiktok_posts(raw: DataFrame, keep_load_id: bool = False) -> DataFrame:
+    """Staged posts; ``keep_load_id`` also returns the winning row's load id."""
     w = _latest(raw, clean_text("item_id"))
     out = w.select(
         F.lit("tiktok").alias("platform"),
@@ -90,11 +99,12 @@ def stg_tiktok_posts(raw: DataFrame) -> DataFrame:
         *[parse_long(c).alias(c) for c in TIKTOK_LONG_COLUMNS],
         *[parse_decimal(c).alias(c) for c in TIKTOK_DECIMAL_COLUMNS],
         *[parse_long(c).alias(c) for c in TIKTOK_CLICK_COLUMNS],
+        *([F.col(LOAD_ID)] if keep_load_id else []),
     )
-    return out.select(*STG_TIKTOK_POSTS)
+    return _with_load_id(out, STG_TIKTOK_POSTS, keep_load_id)
 
 
-def stg_comments(raw: DataFrame, platform: str) -> DataFrame:
+def stg_comments(raw: DataFrame, platform: str, keep_load_id: bool = False) -> DataFrame:
     """Latest version of each comment: latest time (NULL earliest), then raw row.
 
     ``social_media`` is ignored; the platform is the table's.  Orphan
@@ -108,8 +118,9 @@ def stg_comments(raw: DataFrame, platform: str) -> DataFrame:
         parse_text_timestamp("comment_timestamp").alias("comment_timestamp"),
         lower_clean("predicted_sentiment").alias("sentiment"),
         parse_decimal("confidence_sentiment").alias("confidence_sentiment"),
+        *([F.col(LOAD_ID)] if keep_load_id else []),
     )
-    return out.select(*STG_COMMENTS)
+    return _with_load_id(out, STG_COMMENTS, keep_load_id)
 
 
 def stg_instagram_comments(raw: DataFrame) -> DataFrame:
