@@ -113,3 +113,21 @@ def upsert_posts(spark: SparkSession, warehouse: Warehouse, raw: DataFrame,
 def epoch_before(create_time: Column, seconds: int) -> Column:
     """True when a raw epoch text names an instant before ``seconds``."""
     return F.unix_micros(parse_epoch_timestamp(create_time)) < F.lit(seconds * 1_000_000)
+
+
+def replace_keyed(spark: SparkSession, warehouse: Warehouse, name: str, updates: DataFrame,
+                  keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace the rows of the updated keys (inserting new keys) in their buckets."""
+    tagged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
+    touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    stored = read_keyed(warehouse, name).where(F.col(BUCKET).isin(touched))
+    kept = stored.join(tagged.select(*keys), list(keys), "left_anti")
+    columns = list(updates.columns)
+    merged = kept.select(*columns, BUCKET).unionByName(tagged.select(*columns, BUCKET))
+    scratch = warehouse.path("marts", f"_{name}_merge")
+    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(scratch)
+    (spark.read.parquet(scratch).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
+     .parquet(warehouse.path("marts", name)))
