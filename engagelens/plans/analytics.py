@@ -140,10 +140,16 @@ def story_vs_feed_engagement(performance: DataFrame, media: DataFrame) -> DataFr
     )
 
 
-def top_negative_content(sentiment: DataFrame, performance: DataFrame, k: int = 10) -> DataFrame:
-    """The k contents of the period with the most negative comments."""
-    dated = performance.select("platform", "content_id", "published_at")
-    joined = sentiment.join(dated, ["platform", "content_id"], "inner").where(
+def top_negative_content(sentiment: DataFrame, performance: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """The k contents of the period with the most negative comments.
+
+    As in the negative-platform report, ``sentiment`` rows either carry
+    ``published_at`` or get it from ``performance``.
+    """
+    if performance is not None:
+        dated = performance.select("platform", "content_id", "published_at")
+        sentiment = sentiment.join(dated, ["platform", "content_id"], "inner")
+    joined = sentiment.where(
         in_period(F.col("published_at")) & (F.col("negative_comments") > 0))
     order = [F.col("negative_comments").desc(), F.col("total_comments_with_sentiment").desc(),
              F.col("platform").asc(), F.col("content_id").asc()]
@@ -297,8 +303,7 @@ def story_vs_feed_engagement_job(spark, raw_dir: str) -> DataFrame:
 
 
 def top_negative_content_job(spark, raw_dir: str) -> DataFrame:
-    m = _models(spark, raw_dir)
-    return top_negative_content(m.mart_content_with_sentiment, m.mart_content_performance)
+    return top_negative_content(_models(spark, raw_dir).sentiment_with_publish_time)
 
 
 def confidence_by_label_job(spark, raw_dir: str) -> DataFrame:

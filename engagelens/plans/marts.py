@@ -47,23 +47,32 @@ def comment_counts(comments: DataFrame) -> DataFrame:
     )
 
 
-def mart_content_with_sentiment(performance: DataFrame, comments: DataFrame) -> DataFrame:
-    """Per content: comment totals by label and the negative share (0..1).
+def content_sentiment_detail(performance: DataFrame, comments: DataFrame) -> DataFrame:
+    """The sentiment mart's columns plus the content's ``published_at``.
 
-    Content with no comments gets zero counts and a NULL share; comments of
-    unknown content do not appear.
+    Reports that filter sentiment counts by publish time read this directly
+    instead of joining the sentiment mart back to the content mart.
     """
     counts = comment_counts(comments)
     joined = performance.select(
-        "platform", "content_id", "account_name", "content_format", "engagement_rate"
+        "platform", "content_id", "account_name", "content_format", "engagement_rate", "published_at"
     ).join(counts, ["platform", "content_id"], "left")
     count_cols = ["total_comments_with_sentiment", "positive_comments",
                   "neutral_comments", "negative_comments"]
     filled = joined.select(
-        "platform", "content_id", "account_name", "content_format", "engagement_rate",
+        "platform", "content_id", "account_name", "content_format", "engagement_rate", "published_at",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in count_cols],
     )
     return filled.withColumn(
         "negative_comment_rate",
         safe_ratio(F.col("negative_comments"), F.col("total_comments_with_sentiment")),
-    ).select(*MART_CONTENT_WITH_SENTIMENT)
+    )
+
+
+def mart_content_with_sentiment(performance: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per content: comment totals by label and the negative share (0..1).
+
+    Content with no comments gets zero counts and a NULL share; comments of
+    unknown content do not appear.
+    """
+    return content_sentiment_detail(performance, comments).select(*MART_CONTENT_WITH_SENTIMENT)

@@ -36,6 +36,7 @@ class Models:
 
     raw: dict[str, DataFrame]
     stored_marts: dict[str, DataFrame] | None = None
+    staged: dict[str, DataFrame] | None = None
 
     def get(self, name: str) -> DataFrame:
         if name not in STAGING_MODELS + INTERMEDIATE_MODELS + MART_MODELS:
@@ -44,22 +45,32 @@ class Models:
 
     @cached_property
     def stg_instagram_media(self) -> DataFrame:
+        if self.staged and "stg_instagram_media" in self.staged:
+            return self.staged["stg_instagram_media"]
         return staging.stg_instagram_media(self.raw["instagram_media"])
 
     @cached_property
     def stg_instagram_insights(self) -> DataFrame:
+        if self.staged and "stg_instagram_insights" in self.staged:
+            return self.staged["stg_instagram_insights"]
         return staging.stg_instagram_insights(self.raw["instagram_media_insights"])
 
     @cached_property
     def stg_instagram_comments(self) -> DataFrame:
+        if self.staged and "stg_instagram_comments" in self.staged:
+            return self.staged["stg_instagram_comments"]
         return staging.stg_instagram_comments(self.raw["instagram_comments"])
 
     @cached_property
     def stg_tiktok_posts(self) -> DataFrame:
+        if self.staged and "stg_tiktok_posts" in self.staged:
+            return self.staged["stg_tiktok_posts"]
         return staging.stg_tiktok_posts(self.raw["tiktok_posts"])
 
     @cached_property
     def stg_tiktok_comments(self) -> DataFrame:
+        if self.staged and "stg_tiktok_comments" in self.staged:
+            return self.staged["stg_tiktok_comments"]
         return staging.stg_tiktok_comments(self.raw["tiktok_comments"])
 
     @cached_property
@@ -98,6 +109,33 @@ class Models:
             return stored
         return marts.mart_content_with_sentiment(self.mart_content_performance, self.mart_comment_sentiment)
 
+    @cached_property
+    def sentiment_with_publish_time(self) -> DataFrame:
+        """Sentiment mart rows with their content's ``published_at``.
+
+        Over stored marts this is the join of the two marts on (platform,
+        content_id); over lazy models it is computed in one pass.
+        """
+        if self._stored("mart_content_with_sentiment") is not None:
+            dated = self.mart_content_performance.select("platform", "content_id", "published_at")
+            return self.mart_content_with_sentiment.join(dated, ["platform", "content_id"], "inner")
+        return marts.content_sentiment_detail(self.mart_content_performance, self.mart_comment_sentiment)
+
+    def with_checkpointed_staging(self) -> "Models":
+        """Models whose five staged models are computed once and checkpointed.
+
+        Used where many queries read the same staged models (the model test
+        suite): later queries scan the checkpoint instead of deduplicating
+        the raw tables again.  Checkpoints go to the session's shared
+        checkpoint folder.
+        """
+        from engagelens.session import checkpoint_dir
+
+        first = next(iter(self.raw.values()))
+        checkpoint_dir(first.sparkSession)
+        staged = {name: self.get(name).checkpoint(eager=True) for name in STAGING_MODELS}
+        return Models(self.raw, stored_marts=self.stored_marts, staged=staged)
+
 
 def models_from_dir(spark: SparkSession, raw_dir: str) -> Models:
     """Models over the raw tables stored as ``<raw_dir>/<table>.parquet``."""

@@ -225,4 +225,4 @@ def check_non_negative_job(spark, raw_dir: str) -> DataFrame:
 
 def check_model_suite_job(spark, raw_dir: str) -> DataFrame:
     """The suite's 87 result rows; the step verdict is ``assert_suite_passes``."""
-    return check_model_suite(_models(spark, raw_dir))
+    return check_model_suite(_models(spark, raw_dir).with_checkpointed_staging())

@@ -149,7 +149,7 @@ def full_refresh(spark: SparkSession, csv_dir: str, warehouse: Warehouse, retrie
         state["models"] = Models(raw, stored_marts=stored_marts(warehouse))
 
     def test():
-        results = quality.check_model_suite(state["models"]).collect()
+        results = quality.check_model_suite(state["models"].with_checkpointed_staging()).collect()
         quality.assert_suite_passes(results)
 
     steps: list[tuple[str, Callable[[], object]]] = [("load", load), ("build", build), ("test", test)]

@@ -48,10 +48,17 @@ def best_weekday_per_account(performance: DataFrame) -> DataFrame:
     )
 
 
-def most_negative_platform(sentiment: DataFrame, performance: DataFrame) -> DataFrame:
-    """Per account, the platform with the highest negative share (ratio of sums)."""
-    dated = performance.select("platform", "content_id", "published_at")
-    joined = sentiment.join(dated, ["platform", "content_id"], "inner").where(
+def most_negative_platform(sentiment: DataFrame, performance: DataFrame | None = None) -> DataFrame:
+    """Per account, the platform with the highest negative share (ratio of sums).
+
+    ``sentiment`` is the sentiment mart joined to the content mart on
+    (platform, content_id); pass ``performance`` to have that join done
+    here, or pass rows that already carry ``published_at``.
+    """
+    if performance is not None:
+        dated = performance.select("platform", "content_id", "published_at")
+        sentiment = sentiment.join(dated, ["platform", "content_id"], "inner")
+    joined = sentiment.where(
         in_period(F.col("published_at")) & (F.col("total_comments_with_sentiment") > 0))
     sums = joined.groupBy("account_name", "platform").agg(
         F.sum("total_comments_with_sentiment").alias("total_comments"),
@@ -100,8 +107,7 @@ def best_format_per_account(performance: DataFrame) -> DataFrame:
 
 REPORTS: dict[str, Callable[[Models], DataFrame]] = {
     "best_weekday_per_account": lambda m: best_weekday_per_account(m.mart_content_performance),
-    "most_negative_platform": lambda m: most_negative_platform(
-        m.mart_content_with_sentiment, m.mart_content_performance),
+    "most_negative_platform": lambda m: most_negative_platform(m.sentiment_with_publish_time),
     "top_content": lambda m: top_content(m.mart_content_performance),
     "top_content_per_account": lambda m: top_content_per_account(m.mart_content_performance),
     "best_format_per_account": lambda m: best_format_per_account(m.mart_content_performance),
