@@ -1,23 +1,23 @@
 """Keep one row per key: the greatest under a lexicographic order.
 
-The winner is found with ``max`` over a struct whose leading fields are the
-ordering keys and whose remaining fields are the row itself.  Struct
-comparison is field by field, NULL lowest, text in binary order, so the
-result is deterministic under any partitioning.  Being an aggregate, it
-combines partially before the shuffle: a key that holds a third of the
-rows is reduced to one candidate per input partition instead of being
-sorted in a single task, as a ``row_number`` window would do.
+Rows are ranked within their key by the ordering columns and then by the
+raw values column by column (descending, NULL lowest, text in binary
+order), so the result is deterministic under any partitioning.  Filtering
+on ``row_number() == 1`` lets Spark insert a partial ``WindowGroupLimit``
+before the shuffle: every input partition keeps one candidate per key, so
+a key that holds a third of all rows reaches the shuffle as one row per
+partition instead of landing whole in a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _KEY = "__key"
-_WIN = "__winner"
+_RANK = "__rank"
 
 
 def _q(name: str) -> str:
@@ -40,9 +40,10 @@ def greatest_per_key(df: DataFrame, key: Column, key_name: str,
         *[o.alias(n) for o, n in zip(order, order_names)],
         *[F.col(_q(c)) for c in cols],
     ).where(F.col(_KEY).isNotNull())
-    packed = F.struct(*[F.col(n) for n in order_names], *[F.col(_q(c)) for c in cols])
+    ranking = [F.col(n).desc_nulls_last() for n in order_names] + [F.col(_q(c)).desc_nulls_last() for c in cols]
+    w = Window.partitionBy(_KEY).orderBy(*ranking)
     return (
-        prepared.groupBy(_KEY)
-        .agg(F.max(packed).alias(_WIN))
-        .select(F.col(_KEY).alias(key_name), *[F.col(f"{_WIN}.{_q(c)}").alias(c) for c in cols])
+        prepared.withColumn(_RANK, F.row_number().over(w))
+        .where(F.col(_RANK) == 1)
+        .select(F.col(_KEY).alias(key_name), *[F.col(_q(c)) for c in cols])
     )
