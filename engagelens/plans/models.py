@@ -83,6 +83,8 @@ class Models:
 
     @cached_property
     def int_content_unified(self) -> DataFrame:
+        if self.staged and "int_content_unified" in self.staged:
+            return self.staged["int_content_unified"]
         return intermediate.int_content_unified(self.int_instagram_metrics, self.int_tiktok_metrics)
 
     @cached_property
@@ -107,6 +109,8 @@ class Models:
         stored = self._stored("mart_content_with_sentiment")
         if stored is not None:
             return stored
+        if self.staged and "mart_content_with_sentiment" in self.staged:
+            return self.staged["mart_content_with_sentiment"]
         return marts.mart_content_with_sentiment(self.mart_content_performance, self.mart_comment_sentiment)
 
     @cached_property
@@ -122,18 +126,23 @@ class Models:
         return marts.content_sentiment_detail(self.mart_content_performance, self.mart_comment_sentiment)
 
     def with_checkpointed_staging(self) -> "Models":
-        """Models whose five staged models are computed once and checkpointed.
+        """Models whose expensive steps are computed once and stored.
 
-        Used where many queries read the same staged models (the model test
-        suite): later queries scan the checkpoint instead of deduplicating
-        the raw tables again.  Checkpoints go to the session's shared
-        checkpoint folder.
+        Used where many queries read the same models (the model test suite):
+        the five staged models, the unified content and the sentiment mart
+        are written once as Parquet to the session's shared checkpoint
+        folder, and the
+        cheap projections, joins and unions above them read those copies.
         """
-        from engagelens.session import checkpoint_dir
-
-        first = next(iter(self.raw.values()))
-        checkpoint_dir(first.sparkSession)
-        staged = {name: self.get(name).checkpoint(eager=True) for name in STAGING_MODELS}
+        from engagelens.session import materialize
+
+        staged = {name: materialize(self.get(name), name) for name in STAGING_MODELS}
+        partial = Models(self.raw, stored_marts=self.stored_marts, staged=staged)
+        staged["int_content_unified"] = materialize(partial.int_content_unified, "int_content_unified")
+        partial = Models(self.raw, stored_marts=self.stored_marts, staged=staged)
+        if partial._stored("mart_content_with_sentiment") is None:
+            staged["mart_content_with_sentiment"] = materialize(
+                partial.mart_content_with_sentiment, "mart_content_with_sentiment")
         return Models(self.raw, stored_marts=self.stored_marts, staged=staged)
 
 

@@ -8,6 +8,7 @@ can prune row groups on the publish-time filter.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +66,15 @@ def warehouse_dir(spark: SparkSession) -> str:
     """Root under which layered tables are stored: the session's warehouse."""
     root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/") + "/engagelens"
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the data once
+    and stores it columnar, so later scans read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/engagelens-tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
