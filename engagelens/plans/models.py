@@ -196,11 +196,12 @@ def int_comments_unified_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _store_mart(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    from engagelens.plans.refresh import store_marts
     from engagelens.session import warehouse_dir
     from engagelens.sources.warehouse import Warehouse
 
-    models = _models(spark, raw_dir)
-    return Warehouse(spark, warehouse_dir(spark)).write_table(models.get(name), "marts", name)
+    stored = store_marts(_models(spark, raw_dir), Warehouse(spark, warehouse_dir(spark)), only=[name])
+    return stored[name]
 
 
 def mart_content_performance_job(spark: SparkSession, raw_dir: str) -> DataFrame:

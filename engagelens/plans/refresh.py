@@ -65,11 +65,19 @@ def load_reconcile_rows(spark: SparkSession, csv_dir: str, warehouse: Warehouse)
         rows, "table_name string, expected_rows long, stored_rows long, ok boolean")
 
 
-def store_marts(models: Models, warehouse: Warehouse, progress: Progress | None = None) -> dict[str, DataFrame]:
-    """Write the three marts (replacing earlier versions); return the stored copies."""
+def store_marts(models: Models, warehouse: Warehouse, progress: Progress | None = None,
+                only: list[str] | None = None) -> dict[str, DataFrame]:
+    """Write the three marts (replacing earlier versions); return the stored copies.
+
+    Content is sorted by publish time within each output file so that row
+    group statistics let the reports' period filter skip whole row groups.
+    """
     stored = {}
-    for name in MART_MODELS:
-        stored[name] = warehouse.write_table(models.get(name), "marts", name)
+    for name in only or MART_MODELS:
+        df = models.get(name)
+        if "published_at" in df.columns:
+            df = df.sortWithinPartitions("published_at")
+        stored[name] = warehouse.write_table(df, "marts", name)
         _notify(progress, "marts", name)
     return stored
 

@@ -35,7 +35,8 @@ def build_session(master: str | None = None, app_name: str = "engagelens",
 
     On a cluster leave ``master`` unset so spark-submit decides it.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
