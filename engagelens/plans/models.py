@@ -134,15 +134,22 @@ class Models:
         folder, and the
         cheap projections, joins and unions above them read those copies.
         """
+        from concurrent.futures import ThreadPoolExecutor
+
         from engagelens.session import materialize
 
-        staged = {name: materialize(self.get(name), name) for name in STAGING_MODELS}
-        partial = Models(self.raw, stored_marts=self.stored_marts, staged=staged)
-        staged["int_content_unified"] = materialize(partial.int_content_unified, "int_content_unified")
+        def store_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            # Independent writes are submitted together so Spark runs their jobs side by side.
+            with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+                futures = {n: pool.submit(materialize, df, n) for n, df in frames.items()}
+                return {n: f.result() for n, f in futures.items()}
+
+        staged = store_all({name: self.get(name) for name in STAGING_MODELS})
         partial = Models(self.raw, stored_marts=self.stored_marts, staged=staged)
+        later = {"int_content_unified": partial.int_content_unified}
         if partial._stored("mart_content_with_sentiment") is None:
-            staged["mart_content_with_sentiment"] = materialize(
-                partial.mart_content_with_sentiment, "mart_content_with_sentiment")
+            later["mart_content_with_sentiment"] = partial.mart_content_with_sentiment
+        staged.update(store_all(later))
         return Models(self.raw, stored_marts=self.stored_marts, staged=staged)
 
 
