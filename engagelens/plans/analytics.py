@@ -8,7 +8,7 @@ adaptive execution, which splits oversized join partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagelens.functions import clean_text, in_period, round_half_up, safe_ratio, utc_instant
@@ -217,9 +217,24 @@ def account_platform_pivot(performance: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's values, NULLs included: equal rows, equal digests.
+
+    Tables loaded with lineage already carry it as ``_row_id``.
+    """
+    from engagelens.schemas import LINEAGE_COLUMNS, ROW_ID
+
+    if ROW_ID in df.columns:
+        return F.col(ROW_ID)
+    data = [F.col(f"`{c}`") for c in df.columns if c not in LINEAGE_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*data), {"ignoreNullFields": "false"}), 256)
+
+
 def raw_duplicate_profile(raw: dict[str, DataFrame]) -> DataFrame:
     """Per raw table: rows, blank keys, exact duplicate rows and keys with several versions.
 
+    Rows are identified by their SHA-256 digest, so the shuffle carries the
+    key and a 64-character digest rather than whole rows with long captions.
     Exact copies collapse in a partial aggregate first, so a row repeated a
     million times costs one row per input partition in the shuffle.
     """
@@ -228,8 +243,9 @@ def raw_duplicate_profile(raw: dict[str, DataFrame]) -> DataFrame:
         if name not in raw:
             continue
         df = raw[name]
-        copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-        per_key = copies.withColumn("__k", clean_text(F.col(RAW_KEYS[name]))).groupBy("__k").agg(
+        keyed = df.select(clean_text(F.col(RAW_KEYS[name])).alias("__k"), row_digest(df).alias("__row"))
+        copies = keyed.groupBy("__k", "__row").agg(F.count(F.lit(1)).alias("__n"))
+        per_key = copies.groupBy("__k").agg(
             F.count(F.lit(1)).alias("__versions"), F.sum("__n").alias("__rows"))
         k = F.col("__k")
         stats = per_key.agg(
