@@ -3,9 +3,9 @@ anti-joins, repeated-key detection and unpivoting."""
 
 from engagelens.operators.dedup import greatest_per_key
 from engagelens.operators.ranking import best_per_group, top_k, top_n_per_group
-from engagelens.operators.relational import orphans, repeated_keys, unpivot
+from engagelens.operators.relational import orphans, repeated_keys, union_all, unpivot
 
 __all__ = [
     "greatest_per_key", "best_per_group", "top_k", "top_n_per_group",
-    "orphans", "repeated_keys", "unpivot",
+    "orphans", "repeated_keys", "union_all", "unpivot",
 ]

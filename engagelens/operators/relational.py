@@ -32,3 +32,12 @@ def unpivot(df: DataFrame, ids: Sequence[str], metrics: Sequence[str],
             metric_name: str = "metric", value_name: str = "value") -> DataFrame:
     """Turn metric columns into (metric, value) rows in a single scan; NULLs kept."""
     return df.unpivot(list(ids), list(metrics), metric_name, value_name)
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack DataFrames by column name, duplicates kept."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

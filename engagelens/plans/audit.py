@@ -8,12 +8,11 @@ kind of check: all of a table's counts come from one aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagelens.functions import in_period, is_blank
+from engagelens.operators import union_all
 from engagelens.schemas import PERIOD_END, PERIOD_START, RAW_TABLES, SENTIMENT_LABELS
 
 CRITICAL = "critical"
@@ -53,12 +52,6 @@ TEXT_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} "
 EPOCH_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
 
 def table_exists(spark: SparkSession, raw_dir: str, name: str) -> bool:
@@ -93,7 +86,7 @@ def audit_blank_keys(raw: dict[str, DataFrame]) -> DataFrame:
         parts.append(counts.unpivot([], columns, "column_name", "blank_rows").select(
             F.lit(table).alias("table_name"), "column_name",
             F.col("blank_rows").cast("long"), F.lit(CRITICAL).alias("severity")))
-    return _union(parts)
+    return union_all(parts)
 
 
 def audit_duplicate_keys(raw: dict[str, DataFrame]) -> DataFrame:
@@ -107,7 +100,7 @@ def audit_duplicate_keys(raw: dict[str, DataFrame]) -> DataFrame:
         parts.append(repeated.agg(F.count(F.lit(1)).alias("duplicate_keys")).select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
             "duplicate_keys", F.lit(WARNING).alias("severity")))
-    return _union(parts)
+    return union_all(parts)
 
 
 def invalid_sentiment(c: Column) -> Column:
@@ -122,7 +115,7 @@ def audit_invalid_sentiment(raw: dict[str, DataFrame]) -> DataFrame:
         parts.append(raw[table].agg(
             F.count_if(invalid_sentiment(F.col("predicted_sentiment"))).alias("invalid_rows")
         ).select(F.lit(table).alias("table_name"), "invalid_rows", F.lit(CRITICAL).alias("severity")))
-    return _union(parts)
+    return union_all(parts)
 
 
 def audit_orphans(raw: dict[str, DataFrame]) -> DataFrame:
@@ -137,10 +130,10 @@ def audit_orphans(raw: dict[str, DataFrame]) -> DataFrame:
             F.lit(child).alias("child_table"), F.lit(child_col).alias("child_column"),
             F.lit(parent).alias("parent_table"), F.lit(parent_col).alias("parent_column"),
             "orphan_rows", F.lit(WARNING).alias("severity")))
-    return _union(parts)
+    return union_all(parts)
 
 
-def _instant_if_valid(c: Column, kind: str) -> Column:
+def instant_if_valid(c: Column, kind: str) -> Column:
     """The instant a well-shaped raw date names, else NULL (never raises)."""
     if kind == "epoch":
         return F.when(c.rlike(EPOCH_PATTERN),
@@ -155,7 +148,7 @@ def _date_counts(raw: dict[str, DataFrame]) -> DataFrame:
         if table not in raw:
             continue
         c = F.col(column)
-        instant = _instant_if_valid(c, kind)
+        instant = instant_if_valid(c, kind)
         present = ~is_blank(c)
         counts = raw[table].agg(
             F.count_if(present & instant.isNull()).alias("invalid_rows"),
@@ -165,7 +158,7 @@ def _date_counts(raw: dict[str, DataFrame]) -> DataFrame:
         parts.append(counts.select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
             F.lit(kind).alias("kind"), "invalid_rows", "outside_rows"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def audit_date_format(raw: dict[str, DataFrame]) -> DataFrame:
@@ -230,7 +223,7 @@ def audit_raw_report(spark: SparkSession, raw_dir: str, csv_counts: dict[str, in
                                       F.lit(WARNING).alias("severity"), F.col("invalid_rows").alias("failures")))
             parts.append(dates.select(F.lit("date_period").alias("check"), "table_name", "column_name",
                                       F.lit(WARNING).alias("severity"), F.col("outside_rows").alias("failures")))
-    return _union(parts)
+    return union_all(parts)
 
 
 class CriticalAuditFinding(RuntimeError):

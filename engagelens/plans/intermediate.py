@@ -37,7 +37,7 @@ def int_tiktok_metrics(posts: DataFrame) -> DataFrame:
     return posts.select(*STG_TIKTOK_POSTS)
 
 
-def _conform_instagram(m: DataFrame) -> DataFrame:
+def conform_instagram(m: DataFrame) -> DataFrame:
     return m.select(
         "platform", "content_id", "account_name", "published_at", "content_format",
         F.col("likes"),
@@ -53,7 +53,7 @@ def _conform_instagram(m: DataFrame) -> DataFrame:
     )
 
 
-def _conform_tiktok(t: DataFrame) -> DataFrame:
+def conform_tiktok(t: DataFrame) -> DataFrame:
     return t.select(
         "platform", "content_id", "account_name", "published_at", "content_format",
         F.col("likes"),
@@ -75,7 +75,7 @@ def int_content_unified(instagram_metrics: DataFrame, tiktok_metrics: DataFrame)
     engagement_rate = engagement_total * 100 / reach, exact to 21 places,
     NULL when reach is 0 or NULL; uncapped, negatives possible.
     """
-    unified = _conform_instagram(instagram_metrics).unionByName(_conform_tiktok(tiktok_metrics))
+    unified = conform_instagram(instagram_metrics).unionByName(conform_tiktok(tiktok_metrics))
     total = engagement_total(
         F.col("platform"), F.col("likes"), F.col("comments"), F.col("shares"),
         F.col("saves_or_favorites"), F.col("profile_visits_or_profile_views"),

@@ -9,11 +9,10 @@ suite is one union, so Spark reuses the shuffles shared by the models
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from engagelens.operators import union_all
 from engagelens.plans.models import Models
 from engagelens.schemas import PLATFORMS, SENTIMENT_LABELS
 
@@ -80,12 +79,6 @@ NON_NEGATIVE_METRICS: tuple[tuple[str, str, tuple[str, ...]], ...] = (
 )
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
 
 def check_not_null(models: Models) -> DataFrame:
@@ -98,7 +91,7 @@ def check_not_null(models: Models) -> DataFrame:
             counts.unpivot([], list(columns), "column_name", "failures")
             .select(F.lit(model).alias("model"), "column_name", F.col("failures").cast("long"))
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def check_unique(models: Models) -> DataFrame:
@@ -111,7 +104,7 @@ def check_unique(models: Models) -> DataFrame:
         )
         parts.append(repeated.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(model).alias("model"), F.lit(column).alias("column_name"), "failures"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def check_accepted_values(models: Models) -> DataFrame:
@@ -122,7 +115,7 @@ def check_accepted_values(models: Models) -> DataFrame:
         bad = models.get(model).where(c.isNotNull() & ~c.isin(*accepted))
         parts.append(bad.groupBy(c.alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(model).alias("model"), F.lit(column).alias("column_name"), "value", "rows"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def check_relationships(models: Models) -> DataFrame:
@@ -135,7 +128,7 @@ def check_relationships(models: Models) -> DataFrame:
         parts.append(missing.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(child).alias("model"), F.lit(column).alias("column_name"),
             F.lit(parent).alias("parent_model"), "failures"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def check_confidence_range(models: Models) -> DataFrame:
@@ -152,7 +145,7 @@ def check_non_negative(models: Models) -> DataFrame:
         long_form = models.get(model).unpivot(["content_id"], list(metrics), "metric", "value")
         parts.append(long_form.where(F.col("value") < 0).select(
             F.lit(source).alias("source"), "content_id", "metric", F.col("value").cast("long")))
-    return _union(parts)
+    return union_all(parts)
 
 
 def check_model_suite(models: Models) -> DataFrame:
@@ -176,7 +169,7 @@ def check_model_suite(models: Models) -> DataFrame:
     non_negative = check_non_negative(models).agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit("non_negative").alias("test"), F.lit(None).cast("string").alias("model"),
         F.lit(None).cast("string").alias("column_name"), "failures")
-    return _union([not_null, unique, *accepted_parts, relationships, confidence, non_negative])
+    return union_all([not_null, unique, *accepted_parts, relationships, confidence, non_negative])
 
 
 class ModelTestsFailed(RuntimeError):

@@ -24,7 +24,7 @@ from engagelens.functions import (
     safe_ratio,
     upper_clean,
 )
-from engagelens.operators import orphans, repeated_keys, unpivot
+from engagelens.operators import orphans, repeated_keys, union_all, unpivot
 from engagelens.plans import audit, intermediate, marts, quality
 from engagelens.plans.models import Models, models_from_dir
 from engagelens.plans.reports import rated_in_period
@@ -38,11 +38,6 @@ def _models(spark: SparkSession, raw_dir: str) -> Models:
     return models_from_dir(spark, raw_dir)
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
 
 def table_scan_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -53,8 +48,8 @@ def table_scan_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def conformed_content_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Both platforms projected onto the unified metric columns, before engagement."""
     m = _models(spark, raw_dir)
-    return intermediate._conform_instagram(m.int_instagram_metrics).unionByName(
-        intermediate._conform_tiktok(m.int_tiktok_metrics))
+    return intermediate.conform_instagram(m.int_instagram_metrics).unionByName(
+        intermediate.conform_tiktok(m.int_tiktok_metrics))
 
 
 def rated_content_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -72,7 +67,7 @@ def period_content_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def blank_key_rows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw rows whose key or parent key is blank: (table_name, column_name, value)."""
     raw = _models(spark, raw_dir).raw
-    return _union([
+    return union_all([
         raw[t].where(is_blank(c)).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
                                          F.col(c).alias("value"))
         for t, c in audit.BLANK_KEY_CHECKS])
@@ -91,10 +86,10 @@ def malformed_date_rows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     parts = []
     for table, column, kind in audit.DATE_CHECKS:
         c = F.col(column)
-        bad = raw[table].where(~is_blank(c) & audit._instant_if_valid(c, kind).isNull())
+        bad = raw[table].where(~is_blank(c) & audit.instant_if_valid(c, kind).isNull())
         parts.append(bad.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                                 F.lit(kind).alias("kind"), c.alias("value")))
-    return _union(parts)
+    return union_all(parts)
 
 
 def sentiment_with_publish_time_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -112,7 +107,7 @@ def raw_orphan_comment_rows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def raw_row_counts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows and blank-key rows per raw table."""
     raw = _models(spark, raw_dir).raw
-    return _union([
+    return union_all([
         raw[t].agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_blank(RAW_KEYS[t])).alias("blank_key_rows"))
         .select(F.lit(t).alias("table_name"), "rows", "blank_key_rows")
         for t in RAW_TABLES])
@@ -145,7 +140,7 @@ def negative_share_sums_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def repeated_raw_keys_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw key values (untrimmed, non-blank) that occur in more than one row, per table."""
     raw = _models(spark, raw_dir).raw
-    return _union([
+    return union_all([
         repeated_keys(raw[t].where(~is_blank(RAW_KEYS[t])), F.col(RAW_KEYS[t])).select(
             F.lit(t).alias("table_name"), "key", "rows")
         for t in RAW_TABLES])
@@ -154,7 +149,7 @@ def repeated_raw_keys_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def metric_values_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The seven checked count metrics in long form: (source, content_id, metric, value)."""
     m = _models(spark, raw_dir)
-    return _union([
+    return union_all([
         unpivot(m.get(model).select("content_id", *metrics), ["content_id"], metrics).select(
             F.lit(source).alias("source"), "content_id", "metric", F.col("value").cast("long"))
         for model, source, metrics in quality.NON_NEGATIVE_METRICS])
