@@ -22,10 +22,13 @@ def _published(performance: DataFrame) -> DataFrame:
     return performance.select("platform", "content_id", "account_name", "published_at")
 
 
-def account_platform_summary(performance: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Per account and platform in the period: volume, engagement, rate and negative share."""
-    counts = sentiment.select("platform", "content_id", "total_comments_with_sentiment", "negative_comments")
-    joined = performance.where(in_period(F.col("published_at"))).join(counts, ["platform", "content_id"], "inner")
+def account_platform_summary(detail: DataFrame) -> DataFrame:
+    """Per account and platform in the period: volume, engagement, rate and negative share.
+
+    ``detail`` is the sentiment mart joined to the content mart on (platform,
+    content_id), carrying publish time, engagement total and reach.
+    """
+    joined = detail.where(in_period(F.col("published_at")))
     sums = joined.groupBy("account_name", "platform").agg(
         F.count(F.lit(1)).alias("contents"),
         F.coalesce(F.sum("engagement_total"), F.lit(0)).cast("long").alias("engagement_total"),
@@ -282,8 +285,7 @@ def _models(spark, raw_dir: str) -> Models:
 
 
 def account_platform_summary_job(spark, raw_dir: str) -> DataFrame:
-    m = _models(spark, raw_dir)
-    return account_platform_summary(m.mart_content_performance, m.mart_content_with_sentiment)
+    return account_platform_summary(_models(spark, raw_dir).sentiment_with_publish_time)
 
 
 def monthly_engagement_by_account_job(spark, raw_dir: str) -> DataFrame:

@@ -48,19 +48,21 @@ def comment_counts(comments: DataFrame) -> DataFrame:
 
 
 def content_sentiment_detail(performance: DataFrame, comments: DataFrame) -> DataFrame:
-    """The sentiment mart's columns plus the content's ``published_at``.
+    """The sentiment mart's columns plus the content's publish time, engagement total and reach.
 
     Reports that filter sentiment counts by publish time read this directly
     instead of joining the sentiment mart back to the content mart.
     """
     counts = comment_counts(comments)
     joined = performance.select(
-        "platform", "content_id", "account_name", "content_format", "engagement_rate", "published_at"
+        "platform", "content_id", "account_name", "content_format", "engagement_rate", "published_at",
+        "engagement_total", "reach",
     ).join(counts, ["platform", "content_id"], "left")
     count_cols = ["total_comments_with_sentiment", "positive_comments",
                   "neutral_comments", "negative_comments"]
     filled = joined.select(
         "platform", "content_id", "account_name", "content_format", "engagement_rate", "published_at",
+        "engagement_total", "reach",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in count_cols],
     )
     return filled.withColumn(

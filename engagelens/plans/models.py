@@ -115,13 +115,14 @@ class Models:
 
     @cached_property
     def sentiment_with_publish_time(self) -> DataFrame:
-        """Sentiment mart rows with their content's ``published_at``.
+        """Sentiment mart rows with their content's publish time, engagement total and reach.
 
         Over stored marts this is the join of the two marts on (platform,
         content_id); over lazy models it is computed in one pass.
         """
         if self._stored("mart_content_with_sentiment") is not None:
-            dated = self.mart_content_performance.select("platform", "content_id", "published_at")
+            dated = self.mart_content_performance.select(
+                "platform", "content_id", "published_at", "engagement_total", "reach")
             return self.mart_content_with_sentiment.join(dated, ["platform", "content_id"], "inner")
         return marts.content_sentiment_detail(self.mart_content_performance, self.mart_comment_sentiment)
 

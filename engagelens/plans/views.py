@@ -93,8 +93,11 @@ def malformed_date_rows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def sentiment_with_publish_time_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Sentiment mart rows joined to their content's publish time on (platform, content_id)."""
-    return _models(spark, raw_dir).sentiment_with_publish_time
+    """Sentiment mart rows joined to their content's publish time, engagement total and reach."""
+    return _models(spark, raw_dir).sentiment_with_publish_time.select(
+        "platform", "content_id", "account_name", "content_format", "engagement_rate", "published_at",
+        "engagement_total", "reach", "total_comments_with_sentiment", "positive_comments",
+        "neutral_comments", "negative_comments", "negative_comment_rate")
 
 
 def raw_orphan_comment_rows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
