@@ -20,8 +20,8 @@ split over blocks.
 
 from __future__ import annotations
 
+import array
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,23 +29,25 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from engagelens.llm.bpe import safe_pieces
+from engagelens.llm.bpe import SPLIT_PATTERN, safe_pieces
 from engagelens.llm.texts import read_table
 from engagelens.session import checkpoint_dir
 
 END_ID = 0
 BLOCK_TOKENS = 1 << 20
-ROUND_RULES = 2048
+ROUND_RULES = 4096
 SYMBOLS = 1 << 16
 LEAST_USES = 6
-LEAST_GAIN = 0.02
-HASH_BITS = 20
-REMEMBERED_WORDS = 700_000
+LEAST_GAIN = 0.08
+HASH_BITS = 18
+REMEMBERED_WORDS = 800_000
+REMEMBERED_PARTS = 100_000
 
 STORE = ("shard int, block int, offset long, doc_ids array<long>, sizes array<long>, first_rule int, "
          "symbols binary, rules binary, expansions binary")
@@ -81,7 +83,8 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
         at = at[(position - np.maximum.accumulate(np.where(begins, position, 0))) % 2 == 0]
         if len(at) < LEAST_GAIN * len(symbols):
             break
-        used, number = np.unique(rule[at], return_inverse=True)
+        taken = np.bincount(rule[at], minlength=len(chosen)) > 0
+        used, number = np.flatnonzero(taken), (np.cumsum(taken) - 1)[rule[at]]
         new = np.column_stack([chosen[used] >> np.uint32(16), chosen[used] & np.uint32(0xFFFF)])
         symbols[at] = (len(lengths) + number).astype(np.uint32)
         keep = np.ones(len(symbols), bool)
@@ -127,45 +130,75 @@ def read_range(block: dict, start: int, stop: int) -> np.ndarray:
     return ids[start - before:stop - before]
 
 
+def byte_letters() -> dict[int, str]:
+    """The printable character by which a byte-level vocabulary writes each byte."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
+
+
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` file, each distinct word once.
+    """Encodes texts with a byte-level BPE file of the ``tokenizers`` library, each distinct word once.
 
-    A byte-level split never runs across the place between a character and a space after
-    it, so a text's ids are those of its space-separated words, one after the other.
+    The vocabulary's split never runs across the place between a character and a space after
+    it, so a text's ids are those of its space-separated words, one after the other; a new
+    word is split by the same pattern and its parts go through the library's BPE model.
     """
 
-    after_space = re.compile(r"\s ")
+    split = regex.compile(SPLIT_PATTERN)
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
         if self.size >= SYMBOLS:
             raise ValueError(f"{path} has {self.size} ids; a store holds ids below {SYMBOLS - 1}")
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u2").tobytes() for e in found]
+        self.letters = byte_letters()
+        self.words: dict[str, bytes] = {}  # by the word, encoded with the space before it
+        self.parts: dict[str, bytes] = {}  # matches of the split pattern, as they are
+
+    def _model(self, part: str) -> bytes:
+        letters = part.encode().decode("latin-1").translate(self.letters)
+        return array.array("H", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
+    def _parts(self, text: str) -> bytes:
+        found = []
+        for part in self.split.findall(text):
+            ids = self.parts.get(part)
+            if ids is None:
+                ids = self.parts[part] = self._model(part)
+            found.append(ids)
+        return b"".join(found)
+
+    def _word(self, word: str) -> bytes:
+        if word.isalpha():
+            return self._model(" " + word)
+        head, last = word[:-1], word[-1]
+        if head.isalpha():  # a run of letters always ends before another character
+            ids = self.words.get(head)
+            if ids is None:
+                ids = self.words[head] = self._model(" " + head)
+            return ids + self._parts(last)
+        return self._parts(" " + word)
 
     def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 16-bit numbers."""
-        parts: list[bytes] = []
+        """Ids as unsigned 16-bit numbers."""
+        found: list[bytes] = []
         for piece in safe_pieces(text or ""):
-            if self.after_space.search(piece):
-                parts += self._encode([piece])
-                continue
             first, *rest = piece.split(" ")
-            new = list(set(rest).difference(self.words))
-            if new:
-                if len(self.words) > REMEMBERED_WORDS:
-                    self.words = {}
-                    new = list(set(rest))
-                self.words.update(zip(new, self._encode([" " + w for w in new]), strict=True))
-            parts += self._encode([first]) if first else []
-            parts += map(self.words.__getitem__, rest)
-        return b"".join(parts)
+            new = set(rest).difference(self.words)
+            if first[-1:].isspace() or any(not w or w[-1].isspace() for w in new):
+                found.append(self._parts(piece))  # white space before a space: the split may run across
+                continue
+            if len(self.words) > REMEMBERED_WORDS:
+                self.words = {}
+                new = set(rest)
+            if len(self.parts) > REMEMBERED_PARTS:
+                self.parts = {}
+            self.words.update([(w, self._word(w)) for w in new])
+            found.append(self._parts(first))
+            found += map(self.words.__getitem__, rest)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=1)
