@@ -87,7 +87,8 @@ class WordTable:
             rows = self.compute(new)
             if self.used + len(new) > len(self.values):
                 grown = np.zeros((2 * (self.used + len(new)), rows.shape[1]), np.float32)
-                grown[:self.used] = self.values[:self.used]
+                if self.used:
+                    grown[:self.used] = self.values[:self.used]
                 self.values = grown
             self.values[self.used:self.used + len(new)] = rows
             codes.update(zip(new, range(self.used, self.used + len(new)), strict=True))
