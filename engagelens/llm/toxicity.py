@@ -33,7 +33,7 @@ THRESHOLD = 0.5
 # Abuse in well-formed text, abuse in junk text, and any abuse, which the others inform.
 CATEGORIES = ("toxic_prose", "toxic_junk", "toxic")
 # Bounds of the training sample: documents of each label, and their length.
-DOCS_PER_LABEL = 1_500
+DOCS_PER_LABEL = 2_000
 MAX_TRAINING_CHARS = 6_000
 
 
@@ -105,7 +105,8 @@ def predict(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(features @ weights[:-1] + weights[-1], -40, 40)))
 
 
-def fit_linear(features: np.ndarray, target: np.ndarray, rounds: int = 25, penalty: float = 0.3) -> np.ndarray:
+def fit_linear(features: np.ndarray, target: np.ndarray, counts: np.ndarray, rounds: int = 25,
+               penalty: float = 0.3) -> np.ndarray:
     """Logistic regression by Newton's method; a single class gives a constant."""
     if target.min(initial=1) == target.max(initial=0):
         constant = 8.0 if len(target) and target[0] else -8.0
@@ -115,16 +116,20 @@ def fit_linear(features: np.ndarray, target: np.ndarray, rounds: int = 25, penal
     weights = np.zeros(x.shape[1])
     for _ in range(rounds):
         p = predict(weights, features)
-        slope = x.T @ (p - target) + ridge @ weights
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, slope)
+        slope = x.T @ (counts * (p - target)) + ridge @ weights
+        step = np.linalg.solve((x * (counts * p * (1 - p))[:, None]).T @ x + ridge, slope)
         weights = weights - step / max(1.0, np.abs(step).max() / 4)
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
-def fit(texts: list[str], targets: pd.DataFrame) -> ToxicityModel:
-    """Fit the chain; ``targets`` has a 0/1 column for each category, in chain order."""
+def fit(texts: list[str], targets: pd.DataFrame, counts: np.ndarray) -> ToxicityModel:
+    """Fit the chain; ``targets`` has a 0/1 column for each category, in chain order.
+
+    ``counts`` says how much each text weighs, so that a sample with more toxic documents
+    than the corpus still gives the corpus's probabilities.
+    """
     names, truth = tuple(targets.columns), targets.to_numpy(float)
     keys = [{k for w in set(LETTERS.findall(t.lower())) for k in word_keys(w)} for t in texts]
     fold = np.arange(len(texts)) % FOLDS
@@ -138,8 +143,9 @@ def fit(texts: list[str], targets: pd.DataFrame) -> ToxicityModel:
         target = truth[:, column]
         unseen = np.zeros(len(texts))
         for k in range(FOLDS):
-            unseen[fold == k] = predict(fit_linear(features[fold != k], target[fold != k]), features[fold == k])
-        chain.append(fit_linear(features, target))
+            unseen[fold == k] = predict(fit_linear(features[fold != k], target[fold != k],
+                                                       counts[fold != k]), features[fold == k])
+        chain.append(fit_linear(features, target, counts))
         features = np.column_stack([features, unseen])
     return ToxicityModel(names, count_evidence(keys, truth), tuple(chain))
 
@@ -164,11 +170,14 @@ def classify(documents: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 def fit_on(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of the labelled documents."""
-    sample = labelled_sample(documents, labels.select("doc_id", "toxic", "quality"), "toxic", DOCS_PER_LABEL,
-                             MAX_TRAINING_CHARS)
+    usable = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic", "quality")
+    total = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
+    sample = labelled_sample(documents, usable, "toxic", DOCS_PER_LABEL, MAX_TRAINING_CHARS)
     toxic, good = sample["toxic"] == 1, sample["quality"] == 1
     targets = pd.DataFrame({"toxic_prose": toxic & good, "toxic_junk": toxic & ~good, "toxic": toxic}).astype(int)
-    return fit(sample["text"].tolist(), targets[list(CATEGORIES)])
+    share = {label: total[label] / n for label, n in sample["toxic"].value_counts().items()}
+    counts = sample["toxic"].map(share).to_numpy(float)
+    return fit(sample["text"].tolist(), targets[list(CATEGORIES)], counts / max(1e-9, counts.mean()))
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
