@@ -14,7 +14,13 @@ SPACE = re.compile(rb"[\x20\x09-\x0D]")
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+#: Texts travel to Python workers in batches of about this size, however long they are.
+BATCH_BYTES = 4 << 20
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of whole texts; Arrow batches are bounded by bytes from here on."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
