@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from engagelens.schemas import MEASURE_TYPE
 
 
+FULL_DATE = r"^\d{4}-\d{1,2}-\d{1,2}"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -60,10 +63,11 @@ def parse_text_timestamp(c: Column | str) -> Column:
     """Instant named by text such as '2025-03-02 10:00:00 UTC'.
 
     A ' UTC' suffix means +00; ISO forms with 'T'/'Z' or an offset are also
-    read; text without a zone is taken in the session zone (UTC).
+    read; text without a zone is taken in the session zone (UTC).  Text without
+    a full date raises: a cast alone would complete it from today's.
     """
     s = F.replace(clean_text(c), F.lit(" UTC"), F.lit("+00"))
-    return s.cast("timestamp")
+    return F.when(s.rlike(FULL_DATE), s).otherwise(F.concat(F.lit("no full date: "), s)).cast("timestamp")
 
 
 def parse_epoch_timestamp(c: Column | str) -> Column:

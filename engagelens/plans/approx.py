@@ -17,33 +17,26 @@ from engagelens.plans.models import Models
 from engagelens.plans.reports import rated_in_period
 
 
-def approx_engagement_quantiles(performance: DataFrame, accuracy: int = 10_000,
-                                exact_below: int = 1_000) -> DataFrame:
+QUANTILE_POINTS = 200
+
+
+def approx_engagement_quantiles(performance: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per account: exact content count and approximate median and 90th percentile.
 
-    Each value returned is a rate that some content of the group has.  Large
-    groups use the sketch, whose rank error is 1/accuracy of the group plus
-    one position.  Groups smaller than ``exact_below`` (where one position
-    is a large share of the group) take the exact nearest-rank value from a
-    sorted list, which that bound keeps small.
+    Each value returned is a rate that some content of the account has.  One sketch per
+    account is read at evenly spaced points, and the point nearest the middle of the wanted
+    rank is taken, which is right for a few contents as for many.
     """
-    rated = rated_in_period(performance).select(
-        "account_name", F.col("engagement_rate").cast("double").alias("rate"))
-    sizes = rated.groupBy("account_name").agg(F.count(F.lit(1)).alias("contents"))
-    sized = rated.join(sizes, rated["account_name"].eqNullSafe(sizes["account_name"])).drop(
-        sizes["account_name"])
-    small = sized.where(F.col("contents") < exact_below).groupBy("account_name", "contents").agg(
-        F.array_sort(F.collect_list("rate")).alias("sorted"))
+    points = [i / QUANTILE_POINTS for i in range(QUANTILE_POINTS + 1)]
+    groups = rated_in_period(performance).groupBy("account_name").agg(
+        F.count(F.lit(1)).alias("contents"),
+        F.percentile_approx(F.col("engagement_rate").cast("double"), points, accuracy).alias("rates"))
 
     def nearest(q: float):
-        pos = F.greatest(F.lit(1), F.round(F.col("contents") * F.lit(q)).cast("int"))
-        return F.element_at(F.col("sorted"), pos)
+        rank = F.greatest(F.lit(1), F.round(F.col("contents") * F.lit(q)))
+        return F.element_at("rates", F.round((rank - 0.5) / F.col("contents") * QUANTILE_POINTS).cast("int") + 1)
 
-    exact = small.select("account_name", "contents", nearest(0.5).alias("p50"), nearest(0.9).alias("p90"))
-    q = F.percentile_approx(F.col("rate"), [0.5, 0.9], accuracy)
-    sketched = sized.where(F.col("contents") >= exact_below).groupBy("account_name", "contents").agg(
-        q.alias("q")).select("account_name", "contents", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
-    return exact.unionByName(sketched)
+    return groups.select("account_name", "contents", nearest(0.5).alias("p50"), nearest(0.9).alias("p90"))
 
 
 def _raw_comments(raw: dict[str, DataFrame]) -> DataFrame:
@@ -70,7 +63,7 @@ def approx_top_commented_posts(raw: dict[str, DataFrame], min_share: float = 0.0
     """Posts holding at least ``min_share`` of a platform's raw comment rows."""
     rows = _raw_comments(raw).where(F.col("post_id").isNotNull())
     per_post = rows.groupBy("platform", "post_id").agg(F.count(F.lit(1)).alias("comment_rows"))
-    totals = rows.groupBy("platform").agg(F.count(F.lit(1)).alias("__n"))
+    totals = per_post.groupBy("platform").agg(F.sum("comment_rows").alias("__n"))
     shares = per_post.join(totals, "platform").withColumn(
         "share_estimate", F.col("comment_rows") / F.col("__n"))
     return shares.where(F.col("share_estimate") >= min_share).select(

@@ -56,13 +56,13 @@ EPOCH_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 def table_exists(spark: SparkSession, raw_dir: str, name: str) -> bool:
     """Whether the raw table can be read (an empty table still exists)."""
-    from engagelens.sources.raw import path_exists, raw_path
+    from engagelens.sources.raw import current_path, path_exists, raw_path
 
     path = raw_path(raw_dir, name)
     if not path_exists(spark, path):
         return False
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(current_path(spark, path)).schema
     except Exception:
         return False
     return True
@@ -124,24 +124,33 @@ def audit_orphans(raw: dict[str, DataFrame]) -> DataFrame:
         if child not in raw or parent not in raw:
             continue
         keys = raw[parent].select(F.col(parent_col).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
-        candidates = raw[child].where(~is_blank(child_col)).select(F.col(child_col).alias("__pk"))
+        candidates = raw[child].where(~is_blank(child_col)).groupBy(F.col(child_col).alias("__pk")).count()
         missing = candidates.join(keys, "__pk", "left_anti")
-        parts.append(missing.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+        parts.append(missing.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("orphan_rows")).select(
             F.lit(child).alias("child_table"), F.lit(child_col).alias("child_column"),
             F.lit(parent).alias("parent_table"), F.lit(parent_col).alias("parent_column"),
             "orphan_rows", F.lit(WARNING).alias("severity")))
     return union_all(parts)
 
 
+# Seconds of the years 1 to 9999, which timestamps can hold.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+
+
 def instant_if_valid(c: Column, kind: str) -> Column:
     """The instant a well-shaped raw date names, else NULL (never raises)."""
     if kind == "epoch":
-        return F.when(c.rlike(EPOCH_PATTERN),
-                      F.timestamp_seconds(c.try_cast("decimal(38,6)")))
+        seconds = c.try_cast("decimal(38,6)")
+        return F.when(c.rlike(EPOCH_PATTERN) & seconds.between(*EPOCH_RANGE), F.timestamp_seconds(seconds))
     return F.when(c.rlike(TEXT_DATE_PREFIX),
                   F.replace(c, F.lit(" UTC"), F.lit("+00")).try_cast("timestamp"))
 
 
+def date_is_valid(c: Column, kind: str) -> Column:
+    """Whether a raw date has the shape it should have; an epoch may name any second."""
+    return F.coalesce(c.rlike(EPOCH_PATTERN), F.lit(False)) if kind == "epoch" else instant_if_valid(c, kind).isNotNull()
+
+
 def _date_counts(raw: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, column, kind in DATE_CHECKS:
@@ -149,11 +158,11 @@ def _date_counts(raw: dict[str, DataFrame]) -> DataFrame:
             continue
         c = F.col(column)
         instant = instant_if_valid(c, kind)
-        present = ~is_blank(c)
+        present, valid = ~is_blank(c), date_is_valid(c, kind)
         counts = raw[table].agg(
-            F.count_if(present & instant.isNull()).alias("invalid_rows"),
-            F.count_if(present & instant.isNotNull()
-                       & ~in_period(instant, PERIOD_START, PERIOD_END)).alias("outside_rows"),
+            F.count_if(present & ~valid).alias("invalid_rows"),
+            F.count_if(present & valid & ~F.coalesce(in_period(instant, PERIOD_START, PERIOD_END), F.lit(False)))
+            .alias("outside_rows"),
         )
         parts.append(counts.select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),

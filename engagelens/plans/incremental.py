@@ -2,11 +2,12 @@
 
 A keyed table is stored as Parquet partitioned by a hash bucket of its key
 (``_bucket``).  A merge reads only the buckets the new rows touch, picks
-one winner per key among stored and new rows, and replaces just those
-buckets with Spark's dynamic partition overwrite.  Keys are never deleted;
-re-applying the same batch yields the same rows, so a retried merge is
-harmless.  Each stored row keeps the ``_load_id`` of the load it came
-from, which ranks a later load above an earlier one.
+one winner per key among stored and new rows, and publishes those buckets as a
+new version; of every bucket, readers take the newest copy.  A merge that stops
+midway leaves the table as it was.  Keys are never deleted; re-applying the
+same batch yields the same rows, so a retried merge is harmless.  Each stored
+row keeps the ``_load_id`` of the load it came from, which ranks a later load
+above an earlier one.
 """
 
 from __future__ import annotations
@@ -15,54 +16,73 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from engagelens.functions import parse_epoch_timestamp
 from engagelens.operators import greatest_per_key
 from engagelens.plans import staging
-from engagelens.schemas import LOAD_ID, STG_COMMENTS, STG_TIKTOK_POSTS
-from engagelens.sources.warehouse import Warehouse
+from engagelens.schemas import LOAD_ID, MEASURE_TYPE, STG_COMMENTS, STG_TIKTOK_POSTS
+from engagelens.sources.raw import child_names
+from engagelens.sources.warehouse import IncompleteTableError, Warehouse
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
+COMMENT_ROWS = ("platform string, content_id string, comment_id string, comment_timestamp timestamp, "
+                f"sentiment string, confidence_sentiment {MEASURE_TYPE}")
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _publish(warehouse: Warehouse, bucketed: DataFrame, name: str, kind: str) -> None:
+    bucketed.repartition(BUCKET).write.partitionBy(BUCKET).parquet(warehouse.new_version("marts", name, kind))
+
+
 def write_keyed(warehouse: Warehouse, df: DataFrame, name: str, keys: Sequence[str],
                 buckets: int = DEFAULT_BUCKETS) -> None:
     """Create or fully replace a keyed table."""
-    (df.withColumn(BUCKET, bucket_of(keys, buckets)).repartition(BUCKET)
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(warehouse.path("marts", name)))
+    _publish(warehouse, df.withColumn(BUCKET, bucket_of(keys, buckets)), name, "full")
 
 
-def read_keyed(warehouse: Warehouse, name: str) -> DataFrame:
-    return warehouse.read_table("marts", name)
+def read_keyed(warehouse: Warehouse, name: str, schema: StructType | str) -> DataFrame:
+    """The newest copy of every bucket since the last full version.
+
+    ``schema`` describes the rows, so that a table without any can be read too.
+    """
+    spark = warehouse.spark
+    found = warehouse.versions("marts", name)
+    if not found:
+        raise IncompleteTableError(f"marts.{name} is missing or incomplete")
+    table = spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0))
+    seen: set[str] = set()
+    for version in reversed(found):
+        own = [b for b in child_names(spark, version) if b.startswith(f"{BUCKET}=") and b not in seen]
+        seen.update(own)
+        if own:
+            rows = spark.read.schema(table.schema).option("basePath", version).parquet(*[f"{version}/{b}" for b in own])
+            table = table.unionByName(rows)
+        if version.endswith("-full"):
+            break
+    return table
 
 
 def merge_keyed(spark: SparkSession, warehouse: Warehouse, name: str, updates: DataFrame,
                 keys: Sequence[str], order: Sequence[Column], buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert ``updates`` into a keyed table: per key the greatest row under ``order`` wins.
 
-    Only the buckets holding an updated key are read and rewritten.  The
-    merged rows are written to a scratch location first so the table is
-    never read and overwritten by the same job.
+    Only the buckets holding an updated key are read and written anew.
     """
     tagged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
     touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    stored = read_keyed(warehouse, name).where(F.col(BUCKET).isin(touched))
+    stored = read_keyed(warehouse, name, updates.schema).where(F.col(BUCKET).isin(touched))
     columns = [c for c in updates.columns]
     both = stored.select(*columns, BUCKET).unionByName(tagged.select(*columns, BUCKET))
     key = F.struct(*[F.col(k) for k in keys])
     winners = greatest_per_key(both, key, "__merge_key", list(order), columns + [BUCKET]).drop("__merge_key")
-    scratch = warehouse.path("marts", f"_{name}_merge")
-    winners.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(scratch)
-    (spark.read.parquet(scratch).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-     .parquet(warehouse.path("marts", name)))
+    _publish(warehouse, winners, name, "part")
 
 
 def _staged_comments_with_load(raw: DataFrame, platform: str) -> DataFrame:
@@ -90,7 +110,7 @@ def upsert_comments(spark: SparkSession, warehouse: Warehouse, instagram: DataFr
     ts = F.col("comment_timestamp")
     merge_keyed(spark, warehouse, COMMENT_MART, updates, ["platform", "comment_id"],
                 [ts, F.col(LOAD_ID)], buckets)
-    return read_keyed(warehouse, COMMENT_MART).select(*STG_COMMENTS)
+    return read_keyed(warehouse, COMMENT_MART, updates.schema).select(*STG_COMMENTS)
 
 
 def _staged_posts_with_load(raw: DataFrame) -> DataFrame:
@@ -105,9 +125,9 @@ def load_posts(spark: SparkSession, warehouse: Warehouse, raw: DataFrame,
 def upsert_posts(spark: SparkSession, warehouse: Warehouse, raw: DataFrame,
                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge a later TikTok post load by content id; the later load wins."""
-    merge_keyed(spark, warehouse, POSTS_TABLE, _staged_posts_with_load(raw), ["content_id"],
-                [F.col(LOAD_ID)], buckets)
-    return read_keyed(warehouse, POSTS_TABLE).select(*STG_TIKTOK_POSTS)
+    updates = _staged_posts_with_load(raw)
+    merge_keyed(spark, warehouse, POSTS_TABLE, updates, ["content_id"], [F.col(LOAD_ID)], buckets)
+    return read_keyed(warehouse, POSTS_TABLE, updates.schema).select(*STG_TIKTOK_POSTS)
 
 
 def epoch_before(create_time: Column, seconds: int) -> Column:
@@ -122,12 +142,8 @@ def replace_keyed(spark: SparkSession, warehouse: Warehouse, name: str, updates:
     touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    stored = read_keyed(warehouse, name).where(F.col(BUCKET).isin(touched))
+    stored = read_keyed(warehouse, name, updates.schema).where(F.col(BUCKET).isin(touched))
     kept = stored.join(tagged.select(*keys), list(keys), "left_anti")
     columns = list(updates.columns)
     merged = kept.select(*columns, BUCKET).unionByName(tagged.select(*columns, BUCKET))
-    scratch = warehouse.path("marts", f"_{name}_merge")
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(scratch)
-    (spark.read.parquet(scratch).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-     .parquet(warehouse.path("marts", name)))
+    _publish(warehouse, merged, name, "part")

@@ -122,10 +122,10 @@ def check_relationships(models: Models) -> DataFrame:
     """(model, column_name, parent_model, failures): child rows with no parent."""
     parts = []
     for child, column, parent, parent_column in RELATIONSHIP_TESTS:
-        child_df = models.get(child).where(F.col(column).isNotNull()).select(F.col(column).alias("k"))
+        child_df = models.get(child).where(F.col(column).isNotNull()).groupBy(F.col(column).alias("k")).count()
         parent_keys = models.get(parent).select(F.col(parent_column).alias("k")).distinct()
         missing = child_df.join(parent_keys, "k", "left_anti")
-        parts.append(missing.agg(F.count(F.lit(1)).alias("failures")).select(
+        parts.append(missing.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("failures")).select(
             F.lit(child).alias("model"), F.lit(column).alias("column_name"),
             F.lit(parent).alias("parent_model"), "failures"))
     return union_all(parts)

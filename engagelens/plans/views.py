@@ -86,7 +86,7 @@ def malformed_date_rows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     parts = []
     for table, column, kind in audit.DATE_CHECKS:
         c = F.col(column)
-        bad = raw[table].where(~is_blank(c) & audit.instant_if_valid(c, kind).isNull())
+        bad = raw[table].where(~is_blank(c) & ~audit.date_is_valid(c, kind))
         parts.append(bad.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                                 F.lit(kind).alias("kind"), c.alias("value")))
     return union_all(parts)

@@ -7,7 +7,6 @@ can prune row groups on the publish-time filter.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,8 +48,8 @@ def build_session(master: str | None = None, app_name: str = "engagelens",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    A cluster names it in ``spark.checkpoint.dir``; only when nothing is set
-    (a local session) a fresh folder is created for this process.
+    A cluster names it in ``spark.checkpoint.dir``; when nothing is set it is a
+    folder of the session's warehouse, which every executor reaches as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,7 +57,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="engagelens-ckpt-")
+        configured = f"{warehouse_dir(spark)}/checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

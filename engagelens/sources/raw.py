@@ -1,4 +1,8 @@
-"""Access to raw export tables stored as Parquet, one ``<name>.parquet`` per table."""
+"""Access to raw export tables stored as Parquet, one ``<name>.parquet`` per table.
+
+A table is a Parquet file or folder, or a folder of versions written by the
+warehouse, of which the newest committed one counts.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +10,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from engagelens.schemas import RAW_TABLES
 
+VERSION = "version-"
+
 
 def raw_path(raw_dir: str, name: str) -> str:
     return f"{raw_dir.rstrip('/')}/{name}.parquet"
 
 
+def _hadoop(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    fs, target = _hadoop(spark, path)
+    return bool(fs.exists(target))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names inside a folder in ascending order; none if it does not exist."""
+    fs, target = _hadoop(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(target)) if fs.exists(target) else []
+
+
+def versions(spark: SparkSession, table: str) -> list[str]:
+    """Paths of a table's committed versions, oldest first.
+
+    Spark writes ``_SUCCESS`` when all files of a version are in place.
+    """
+    found = [f"{table}/{name}" for name in child_names(spark, table) if name.startswith(VERSION)]
+    return [path for path in found if path_exists(spark, f"{path}/_SUCCESS")]
+
+
+def current_path(spark: SparkSession, table: str) -> str:
+    """The newest committed version, or the table itself if it has no versions."""
+    return (versions(spark, table) or [table])[-1]
+
+
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One raw table, every column text, in export column order."""
-    return spark.read.parquet(raw_path(raw_dir, name))
+    return spark.read.parquet(current_path(spark, raw_path(raw_dir, name)))
 
 
 def read_all_raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, raw_dir, name) for name in RAW_TABLES}
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))

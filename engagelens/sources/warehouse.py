@@ -1,20 +1,23 @@
 """Layered storage: raw and mart tables as Parquet folders, staging and
 intermediate models as views, found by layer and name.
 
-Tables live at ``<root>/<layer>/<name>.parquet``, so a layer folder can be
-read like any folder of raw tables.  A table counts as complete only
-when Spark's job commit has left its ``_SUCCESS`` marker, so a reader never
-mistakes a half-written replacement for a finished one.  Views are session
-temporary views named ``<layer>__<name>`` over their inputs.
+Every write of a table adds a folder ``<root>/<layer>/<name>.parquet/version-<id>``.
+Spark's job commit leaves a ``_SUCCESS`` marker there, and from then on readers
+take that version.  A reader keeps the version it began with, so tables can be
+rebuilt while they are read, and a write that stops midway changes nothing.
+Superseded versions stay until their owner removes them (``superseded`` lists
+them).  Views are session temporary views named ``<layer>__<name>``.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from engagelens.sources.raw import path_exists
+from engagelens.sources.raw import VERSION, versions
 
 TABLE_LAYERS = ("raw", "marts")
 VIEW_LAYERS = ("staging", "intermediate")
@@ -41,20 +44,38 @@ class Warehouse:
             raise ValueError(f"unknown layer {layer!r}")
         return f"{self.root.rstrip('/')}/{layer}"
 
+    def versions(self, layer: str, name: str) -> list[str]:
+        """Committed versions, oldest first."""
+        return versions(self.spark, self.path(layer, name))
+
+    def superseded(self, layer: str, name: str) -> list[str]:
+        """Versions that new readers no longer use."""
+        return self.versions(layer, name)[:-1]
+
     def exists(self, layer: str, name: str) -> bool:
-        return path_exists(self.spark, self.path(layer, name) + "/_SUCCESS")
+        return bool(self.versions(layer, name))
 
-    def write_table(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replace the stored table with ``df`` and return the stored copy."""
+    def new_version(self, layer: str, name: str, kind: str = "full") -> str:
+        """A path for the next version; it sorts after all committed ones."""
         if layer not in TABLE_LAYERS:
             raise ValueError(f"layer {layer!r} holds views, not tables")
-        df.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.read_table(layer, name)
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        last = max((v.rsplit(VERSION, 1)[1].split("-")[0] for v in self.versions(layer, name)), default="")
+        if stamp <= last:
+            stamp = last + "1"
+        return f"{self.path(layer, name)}/{VERSION}{stamp}-{uuid.uuid4().hex[:8]}-{kind}"
+
+    def write_table(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Publish ``df`` as the table's new version and return that version."""
+        path = self.new_version(layer, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def read_table(self, layer: str, name: str) -> DataFrame:
-        if not self.exists(layer, name):
+        found = self.versions(layer, name)
+        if not found:
             raise IncompleteTableError(f"{layer}.{name} is missing or incomplete")
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.spark.read.parquet(found[-1])
 
     def register_view(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         if layer not in VIEW_LAYERS:

@@ -139,7 +139,7 @@ def add_into_versioned(warehouse: Warehouse, name: str, deltas: DataFrame, keys:
     summed = combined.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
     out = summed.where(keep).withColumn("_batch", F.lit(batch_id).cast("long"))
     slot = "a" if batch_id % 2 == 0 else "b"
-    out.write.mode("overwrite").parquet(warehouse.path("marts", f"{name}__{slot}"))
+    warehouse.write_table(out, "marts", f"{name}__{slot}")
 
 
 def read_versioned(warehouse: Warehouse, name: str) -> DataFrame:
@@ -216,7 +216,7 @@ def run_comment_stream(spark: SparkSession, instagram_dir: str, tiktok_dir: str,
 
 
 def stream_mart(warehouse: Warehouse) -> DataFrame:
-    return incremental.read_keyed(warehouse, STREAM_MART).select(*STG_COMMENTS)
+    return incremental.read_keyed(warehouse, STREAM_MART, incremental.COMMENT_ROWS).select(*STG_COMMENTS)
 
 
 def stream_counts(warehouse: Warehouse) -> DataFrame:
