@@ -3,8 +3,8 @@
 The standard library's streaming parser turns a page into lines, one for each block
 element.  Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out by element, role and class.  Of what remains, each line has a
-text-to-tag ratio; the ratios are smoothed with a Gaussian and a threshold splits them into
-content and other lines.  A region (an article, or a section or division outside one) is
+text-to-tag ratio; a region's ratios are smoothed with a Gaussian and a threshold splits them
+into content and other lines.  A region (an article, or a section or division outside one) is
 kept whole if its ratios reach the threshold, so its short lines and headings stay.
 
 A null or empty page, and a page without text, has the empty text.
@@ -118,7 +118,9 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     regions = np.array([region for _, _, region, _ in lines])
-    ratios = smooth(np.array([len(text) / max(1, tags) for text, tags, _, _ in lines]))
+    ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
+    for region in set(regions.tolist()):  # a list of links next to an article gains nothing from it
+        ratios[regions == region] = smooth(ratios[regions == region])
     threshold = min(ratios.std(), ratios.max())
     content = set(regions[ratios >= threshold].tolist())
     return "\n".join(text for text, _, region, _ in lines if region in content)
