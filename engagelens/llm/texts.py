@@ -109,12 +109,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, by: str, per_class:
     ``labels`` holds ``doc_id`` and the label columns.  Documents are taken in the
     order of a hash of their id, so the choice does not depend on how the tables are
     partitioned; documents without text or of more than ``max_chars`` characters are
-    left out.  Only the chosen ids (a bounded number) are broadcast to the text scan.
+    left out.  The number of labels of each value first sets a bound on that hash, which
+    leaves about half as many again as are wanted to be ranked.  Only the chosen ids
+    (a bounded number) are broadcast to the text scan.
     """
-    order = Window.partitionBy(by).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(by).isNotNull())
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col(by).isNotNull()).withColumn(
+        "_hash", F.shiftrightunsigned(F.xxhash64("doc_id"), 1))
+    share = F.least(F.lit(1.0), F.lit(1.5 * per_class) / F.count("*"))
+    bounds = usable.groupBy(by).agg((share * float(2**63)).alias("_bound"))  # a row for each value
+    order = Window.partitionBy(by).orderBy("_hash", "doc_id")
+    chosen = (usable.join(F.broadcast(bounds), by).where(F.col("_hash") <= F.col("_bound"))
               .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_class)
-              .drop("_place").dropDuplicates(["doc_id"]))
+              .drop("_place", "_hash", "_bound").dropDuplicates(["doc_id"]))
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
     found = texts.join(F.broadcast(chosen), "doc_id").toPandas()
     return found.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
