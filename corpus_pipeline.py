@@ -15,10 +15,6 @@ from engagelens.llm import bpe, decontaminate, language, simhash, toxicity
 from engagelens.llm.texts import read_table
 from engagelens.session import materialize
 
-#: A document whose words point to no language more clearly than this is rejected.
-LEAST_LANGUAGE_SCORE = 0.5
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity classifiers, fitted on the labelled ones, let pass."""
     model = toxicity.fit_on(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
@@ -26,12 +22,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose words point to no language."""
-    model = language.fit_on(docs)
-    known = (F.col("_found.lang_pred") != language.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
-    found = language.identify(docs.select("text", F.struct("*").alias("_row")), model)
-    return (found.select("_row", F.struct("lang_pred", "score").alias("_found")).where(known)
-            .select("_row.*"))
+    """Drop documents without a word of any language; those that mix languages stay."""
+    found = language.identify(docs.select("text", F.struct("*").alias("_row")), language.fit_on(docs))
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
