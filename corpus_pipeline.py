@@ -15,6 +15,7 @@ from engagelens.llm import bpe, decontaminate, language, simhash, toxicity
 from engagelens.llm.texts import read_table
 from engagelens.session import materialize
 
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity classifiers, fitted on the labelled ones, let pass."""
     model = toxicity.fit_on(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
