@@ -3,12 +3,14 @@ lazily from the five raw tables as one Catalyst plan per model."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from engagelens.plans import intermediate, marts, staging
+from engagelens.session import materialize
 from engagelens.sources.raw import read_all_raw
 
 STAGING_MODELS = (
@@ -26,6 +28,13 @@ MODEL_LAYERS = (
 )
 
 
+def _store_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Stored copies; the writes are submitted together so Spark runs their jobs side by side."""
+    with ThreadPoolExecutor(max_workers=len(STAGING_MODELS)) as pool:
+        futures = {n: pool.submit(materialize, df, n) for n, df in frames.items()}
+        return {n: f.result() for n, f in futures.items()}
+
+
 @dataclass
 class Models:
     """Lazy models over a dict of raw DataFrames keyed by raw table name.
@@ -126,32 +135,28 @@ class Models:
             return self.mart_content_with_sentiment.join(dated, ["platform", "content_id"], "inner")
         return marts.content_sentiment_detail(self.mart_content_performance, self.mart_comment_sentiment)
 
+    def with_stored_staging(self) -> "Models":
+        """Models over copies of the five staged models, each written once with all its values.
+
+        The copies are Parquet in the session's shared checkpoint folder.
+        """
+        staged = dict(self.staged or {})
+        staged.update(_store_all({n: self.get(n) for n in STAGING_MODELS if n not in staged}))
+        return Models(self.raw, stored_marts=self.stored_marts, staged=staged)
+
     def with_checkpointed_staging(self) -> "Models":
         """Models whose expensive steps are computed once and stored.
 
         Used where many queries read the same models (the model test suite):
-        the five staged models, the unified content and the sentiment mart
-        are written once as Parquet to the session's shared checkpoint
-        folder, and the
-        cheap projections, joins and unions above them read those copies.
+        besides the staged models, the unified content and the sentiment mart
+        are stored, and the cheap projections, joins and unions above them
+        read those copies.
         """
-        from concurrent.futures import ThreadPoolExecutor
-
-        from engagelens.session import materialize
-
-        def store_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-            # Independent writes are submitted together so Spark runs their jobs side by side.
-            with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-                futures = {n: pool.submit(materialize, df, n) for n, df in frames.items()}
-                return {n: f.result() for n, f in futures.items()}
-
-        staged = store_all({name: self.get(name) for name in STAGING_MODELS})
-        partial = Models(self.raw, stored_marts=self.stored_marts, staged=staged)
+        partial = self.with_stored_staging()
         later = {"int_content_unified": partial.int_content_unified}
         if partial._stored("mart_content_with_sentiment") is None:
             later["mart_content_with_sentiment"] = partial.mart_content_with_sentiment
-        staged.update(store_all(later))
-        return Models(self.raw, stored_marts=self.stored_marts, staged=staged)
+        return Models(self.raw, stored_marts=self.stored_marts, staged={**partial.staged, **_store_all(later)})
 
 
 def models_from_dir(spark: SparkSession, raw_dir: str) -> Models:

@@ -13,10 +13,9 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from engagelens.plans import quality
-from engagelens.plans.models import MART_MODELS, MODEL_LAYERS, STAGING_MODELS, Models
+from engagelens.plans.models import MART_MODELS, MODEL_LAYERS, Models
 from engagelens.plans.reports import REPORTS, run_report
 from engagelens.schemas import RAW_TABLES
 from engagelens.sources.contract import assert_sources, check_sources
@@ -72,10 +71,11 @@ def store_marts(models: Models, warehouse: Warehouse, progress: Progress | None
 
     Content is sorted by publish time within each output file so that row
     group statistics let the reports' period filter skip whole row groups.
+    A mart built from other marts reads those already stored.
     """
     stored = {}
     for name in only or MART_MODELS:
-        df = models.get(name)
+        df = Models(models.raw, stored_marts=stored, staged=models.staged).get(name)
         if "published_at" in df.columns:
             df = df.sortWithinPartitions("published_at")
         stored[name] = warehouse.write_table(df, "marts", name)
@@ -83,18 +83,17 @@ def store_marts(models: Models, warehouse: Warehouse, progress: Progress | None
     return stored
 
 
-def count_parsed(df: DataFrame) -> int:
-    """Rows of ``df`` with every column computed, so that a malformed value fails the job."""
-    return df.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*df.columns))).first()["n"]
-
-
 def build_models(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse,
                  progress: Progress | None = None) -> tuple[DataFrame, Models]:
-    """Build all 12 models from raw tables, store the marts, count every model."""
-    models = Models(raw)
+    """Build all 12 models from raw tables, store the marts, count every model.
+
+    The staged models are stored first, which parses every raw value once; a
+    malformed one fails the build.
+    """
+    models = Models(raw).with_stored_staging()
     stored = store_marts(models, warehouse, progress)
-    counted = Models(raw, stored_marts=stored)
-    rows = [(layer, name, count_parsed(counted.get(name))) for layer, name in MODEL_LAYERS]
+    counted = Models(raw, stored_marts=stored, staged=models.staged)
+    rows = [(layer, name, counted.get(name).count()) for layer, name in MODEL_LAYERS]
     return spark.createDataFrame(rows, "layer string, model string, row_count long"), counted
 
 
@@ -159,10 +158,9 @@ def full_refresh(spark: SparkSession, csv_dir: str, warehouse: Warehouse, retrie
 
     def build():
         raw = {n: warehouse.read_table("raw", n) for n in RAW_TABLES}
-        store_marts(Models(raw), warehouse, progress)
-        state["models"] = Models(raw, stored_marts=stored_marts(warehouse))
-        for name in STAGING_MODELS:
-            count_parsed(state["models"].get(name))
+        models = Models(raw).with_stored_staging()
+        stored = store_marts(models, warehouse, progress)
+        state["models"] = Models(raw, stored_marts=stored, staged=models.staged)
 
     def test():
         results = quality.check_model_suite(state["models"].with_checkpointed_staging()).collect()

@@ -5,8 +5,9 @@ NULL, drops rows with a blank key and keeps one row per key.  Among rows
 sharing a key the greatest raw row wins, comparing raw values column by
 column in table order (NULL lowest, binary text order); comment models
 first prefer the latest comment time.  When raw tables carry a load id,
-a later load wins before the raw values are compared.  Parsing happens on
-the winning row, under ANSI casts, so a malformed number fails the job.
+a later load wins before the raw values are compared.  Parsing uses ANSI
+casts and covers every row with a key, so a malformed number fails the job
+even in a row that another version replaces.
 """
 
 from __future__ import annotations
@@ -43,8 +44,14 @@ def _data_columns(raw: DataFrame) -> list[str]:
     return [c for c in raw.columns if c not in LINEAGE_COLUMNS]
 
 
-def _latest(raw: DataFrame, key: Column, order: list[Column] | None = None) -> DataFrame:
-    """Winning raw row per clean key, with the load id ranked after ``order``."""
+def _latest(raw: DataFrame, key: Column, parsed: list[Column], order: list[Column] | None = None) -> DataFrame:
+    """Winning raw row per clean key, with the load id ranked after ``order``.
+
+    The condition holds for every row; hashing ``parsed`` makes Spark compute
+    those values before rows are ranked away.
+    """
+    values = F.when(key.isNotNull(), F.xxhash64(*parsed)).otherwise(F.lit(0))
+    raw = raw.where(values >= F.lit(-(2**63)))
     order = list(order or [])
     columns = _data_columns(raw)
     if LOAD_ID in raw.columns:
@@ -60,45 +67,51 @@ def _with_load_id(out: DataFrame, names: tuple[str, ...], keep: bool) -> DataFra
 
 
 def stg_instagram_media(raw: DataFrame) -> DataFrame:
-    w = _latest(raw, clean_text("id"))
+    parsed = [
+        parse_text_timestamp("timestamp").alias("published_at"),
+        parse_long("like_count").alias("like_count"),
+        parse_long("comments_count").alias("comments_count"),
+    ]
+    w = _latest(raw, clean_text("id"), parsed)
     out = w.select(
         F.lit("instagram").alias("platform"),
         F.col("__content_key").alias("content_id"),
         clean_text("username").alias("account_name"),
-        parse_text_timestamp("timestamp").alias("published_at"),
         lower_clean("content_source").alias("content_source"),
         upper_clean("media_type").alias("media_type"),
         upper_clean("media_product_type").alias("content_format"),
-        parse_long("like_count").alias("like_count"),
-        parse_long("comments_count").alias("comments_count"),
         parse_boolean("is_comment_enabled").alias("is_comment_enabled"),
+        *parsed,
     )
     return out.select(*STG_INSTAGRAM_MEDIA)
 
 
 def stg_instagram_insights(raw: DataFrame) -> DataFrame:
-    w = _latest(raw, clean_text("id"))
+    parsed = [parse_long(c).alias(c) for c in INSIGHT_COUNTERS]
+    w = _latest(raw, clean_text("id"), parsed)
     out = w.select(
         F.lit("instagram").alias("platform"),
         F.col("__content_key").alias("content_id"),
         lower_clean("content_source").alias("content_source"),
-        *[parse_long(c).alias(c) for c in INSIGHT_COUNTERS],
+        *parsed,
     )
     return out.select(*STG_INSTAGRAM_INSIGHTS)
 
 
 def stg_tiktok_posts(raw: DataFrame, keep_load_id: bool = False) -> DataFrame:
     """Staged posts; ``keep_load_id`` also returns the winning row's load id."""
-    w = _latest(raw, clean_text("item_id"))
+    parsed = [
+        parse_epoch_timestamp("create_time").alias("published_at"),
+        *[parse_long(c).alias(c) for c in TIKTOK_LONG_COLUMNS + TIKTOK_CLICK_COLUMNS],
+        *[parse_decimal(c).alias(c) for c in TIKTOK_DECIMAL_COLUMNS],
+    ]
+    w = _latest(raw, clean_text("item_id"), parsed)
     out = w.select(
         F.lit("tiktok").alias("platform"),
         F.col("__content_key").alias("content_id"),
         clean_text("business_username").alias("account_name"),
-        parse_epoch_timestamp("create_time").alias("published_at"),
         F.lit("VIDEO").alias("content_format"),
-        *[parse_long(c).alias(c) for c in TIKTOK_LONG_COLUMNS],
-        *[parse_decimal(c).alias(c) for c in TIKTOK_DECIMAL_COLUMNS],
-        *[parse_long(c).alias(c) for c in TIKTOK_CLICK_COLUMNS],
+        *parsed,
         *([F.col(LOAD_ID)] if keep_load_id else []),
     )
     return _with_load_id(out, STG_TIKTOK_POSTS, keep_load_id)
@@ -110,14 +123,16 @@ def stg_comments(raw: DataFrame, platform: str, keep_load_id: bool = False) -> D
     ``social_media`` is ignored; the platform is the table's.  Orphan
     comments, unknown labels and out-of-range confidences are kept.
     """
-    w = _latest(raw, clean_text("comment_id"), [parse_text_timestamp("comment_timestamp")])
+    time = parse_text_timestamp("comment_timestamp").alias("comment_timestamp")
+    confidence = parse_decimal("confidence_sentiment").alias("confidence_sentiment")
+    w = _latest(raw, clean_text("comment_id"), [time, confidence], [time])
     out = w.select(
         F.lit(platform).alias("platform"),
         clean_text("post_id").alias("content_id"),
         F.col("__content_key").alias("comment_id"),
-        parse_text_timestamp("comment_timestamp").alias("comment_timestamp"),
+        time,
         lower_clean("predicted_sentiment").alias("sentiment"),
-        parse_decimal("confidence_sentiment").alias("confidence_sentiment"),
+        confidence,
         *([F.col(LOAD_ID)] if keep_load_id else []),
     )
     return _with_load_id(out, STG_COMMENTS, keep_load_id)

@@ -59,6 +59,22 @@ def test_malformed_value_fails_the_build(spark, tmp_path, odd_dir, table, column
         refresh.build_models(spark, raw, Warehouse(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize(("table", "key", "column"), [
+    ("instagram_media", "id", "like_count"), ("instagram_comments", "comment_id", "confidence_sentiment")])
+def test_malformed_number_in_a_replaced_row_fails_the_build(spark, tmp_path, odd_dir, table, key, column):
+    from pyspark.sql import functions as F
+
+    raw = {name: df.limit(50) for name, df in read_all_raw(spark, odd_dir).items()}
+    names = raw[table].columns
+    kept = raw[table].where(F.trim(key) != "").limit(1)
+    # Nulls rank lowest, so this row loses to the kept one.
+    replaced = kept.select(*[F.col(c) if c == key else F.lit("12x" if c == column else None).cast("string").alias(c)
+                             for c in names])
+    raw[table] = kept.unionByName(replaced)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        refresh.build_models(spark, raw, Warehouse(spark, str(tmp_path)))
+
+
 def test_epoch_beyond_any_date_is_valid_and_outside_the_period(spark, odd_dir):
     from pyspark.sql import functions as F
 
