@@ -35,14 +35,15 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _publish(warehouse: Warehouse, bucketed: DataFrame, name: str, kind: str) -> None:
+def publish_buckets(warehouse: Warehouse, bucketed: DataFrame, name: str, kind: str) -> None:
+    """Publish new copies of all buckets (kind 'full') or of some ('part')."""
     bucketed.repartition(BUCKET).write.partitionBy(BUCKET).parquet(warehouse.new_version("marts", name, kind))
 
 
 def write_keyed(warehouse: Warehouse, df: DataFrame, name: str, keys: Sequence[str],
                 buckets: int = DEFAULT_BUCKETS) -> None:
     """Create or fully replace a keyed table."""
-    _publish(warehouse, df.withColumn(BUCKET, bucket_of(keys, buckets)), name, "full")
+    publish_buckets(warehouse, df.withColumn(BUCKET, bucket_of(keys, buckets)), name, "full")
 
 
 def read_keyed(warehouse: Warehouse, name: str, schema: StructType | str) -> DataFrame:
@@ -68,21 +69,24 @@ def read_keyed(warehouse: Warehouse, name: str, schema: StructType | str) -> Dat
 
 
 def merge_keyed(spark: SparkSession, warehouse: Warehouse, name: str, updates: DataFrame,
-                keys: Sequence[str], order: Sequence[Column], buckets: int = DEFAULT_BUCKETS) -> None:
+                keys: Sequence[str], order: Sequence[Column], buckets: int = DEFAULT_BUCKETS) -> list[int]:
     """Upsert ``updates`` into a keyed table: per key the greatest row under ``order`` wins.
 
-    Only the buckets holding an updated key are read and written anew.
+    Rows equal under ``order`` are ranked by their columns from left to right.
+    Only the buckets holding an updated key are read and written anew; their
+    numbers are returned.
     """
     tagged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
     touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
-        return
+        return []
     stored = read_keyed(warehouse, name, updates.schema).where(F.col(BUCKET).isin(touched))
     columns = [c for c in updates.columns]
     both = stored.select(*columns, BUCKET).unionByName(tagged.select(*columns, BUCKET))
     key = F.struct(*[F.col(k) for k in keys])
     winners = greatest_per_key(both, key, "__merge_key", list(order), columns + [BUCKET]).drop("__merge_key")
-    _publish(warehouse, winners, name, "part")
+    publish_buckets(warehouse, winners, name, "full" if len(touched) == buckets else "part")
+    return touched
 
 
 def _staged_comments_with_load(raw: DataFrame, platform: str) -> DataFrame:
@@ -133,17 +137,3 @@ def upsert_posts(spark: SparkSession, warehouse: Warehouse, raw: DataFrame,
 def epoch_before(create_time: Column, seconds: int) -> Column:
     """True when a raw epoch text names an instant before ``seconds``."""
     return F.unix_micros(parse_epoch_timestamp(create_time)) < F.lit(seconds * 1_000_000)
-
-
-def replace_keyed(spark: SparkSession, warehouse: Warehouse, name: str, updates: DataFrame,
-                  keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the rows of the updated keys (inserting new keys) in their buckets."""
-    tagged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    stored = read_keyed(warehouse, name, updates.schema).where(F.col(BUCKET).isin(touched))
-    kept = stored.join(tagged.select(*keys), list(keys), "left_anti")
-    columns = list(updates.columns)
-    merged = kept.select(*columns, BUCKET).unionByName(tagged.select(*columns, BUCKET))
-    _publish(warehouse, merged, name, "part")

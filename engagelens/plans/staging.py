@@ -12,6 +12,8 @@ even in a row that another version replaces.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,14 +46,23 @@ def _data_columns(raw: DataFrame) -> list[str]:
     return [c for c in raw.columns if c not in LINEAGE_COLUMNS]
 
 
-def _latest(raw: DataFrame, key: Column, parsed: list[Column], order: list[Column] | None = None) -> DataFrame:
+def _parses(parse: Callable[[Column], Column], columns: Sequence[str]) -> Column:
+    """True for every row, unless a value is malformed: then parsing raises.
+
+    The lambda keeps these expressions apart from the staged columns.  Spark
+    would otherwise infer a constraint for each combination of the two forms.
+    """
+    return F.forall(F.array(*columns), lambda v: F.xxhash64(parse(v)) >= F.lit(-(2**63)))
+
+
+def _latest(raw: DataFrame, key: Column, parsed: dict[Callable[[Column], Column], Sequence[str]],
+            order: list[Column] | None = None) -> DataFrame:
     """Winning raw row per clean key, with the load id ranked after ``order``.
 
-    The condition holds for every row; hashing ``parsed`` makes Spark compute
-    those values before rows are ranked away.
+    ``parsed`` names the columns each parser must accept in every keyed row.
     """
-    values = F.when(key.isNotNull(), F.xxhash64(*parsed)).otherwise(F.lit(0))
-    raw = raw.where(values >= F.lit(-(2**63)))
+    for parse, names in parsed.items():
+        raw = raw.where(key.isNull() | _parses(parse, names))
     order = list(order or [])
     columns = _data_columns(raw)
     if LOAD_ID in raw.columns:
@@ -67,51 +78,47 @@ def _with_load_id(out: DataFrame, names: tuple[str, ...], keep: bool) -> DataFra
 
 
 def stg_instagram_media(raw: DataFrame) -> DataFrame:
-    parsed = [
-        parse_text_timestamp("timestamp").alias("published_at"),
-        parse_long("like_count").alias("like_count"),
-        parse_long("comments_count").alias("comments_count"),
-    ]
-    w = _latest(raw, clean_text("id"), parsed)
+    w = _latest(raw, clean_text("id"), {
+        parse_text_timestamp: ["timestamp"], parse_long: ["like_count", "comments_count"]})
     out = w.select(
         F.lit("instagram").alias("platform"),
         F.col("__content_key").alias("content_id"),
         clean_text("username").alias("account_name"),
+        parse_text_timestamp("timestamp").alias("published_at"),
         lower_clean("content_source").alias("content_source"),
         upper_clean("media_type").alias("media_type"),
         upper_clean("media_product_type").alias("content_format"),
+        parse_long("like_count").alias("like_count"),
+        parse_long("comments_count").alias("comments_count"),
         parse_boolean("is_comment_enabled").alias("is_comment_enabled"),
-        *parsed,
     )
     return out.select(*STG_INSTAGRAM_MEDIA)
 
 
 def stg_instagram_insights(raw: DataFrame) -> DataFrame:
-    parsed = [parse_long(c).alias(c) for c in INSIGHT_COUNTERS]
-    w = _latest(raw, clean_text("id"), parsed)
+    w = _latest(raw, clean_text("id"), {parse_long: INSIGHT_COUNTERS})
     out = w.select(
         F.lit("instagram").alias("platform"),
         F.col("__content_key").alias("content_id"),
         lower_clean("content_source").alias("content_source"),
-        *parsed,
+        *[parse_long(c).alias(c) for c in INSIGHT_COUNTERS],
     )
     return out.select(*STG_INSTAGRAM_INSIGHTS)
 
 
 def stg_tiktok_posts(raw: DataFrame, keep_load_id: bool = False) -> DataFrame:
     """Staged posts; ``keep_load_id`` also returns the winning row's load id."""
-    parsed = [
-        parse_epoch_timestamp("create_time").alias("published_at"),
-        *[parse_long(c).alias(c) for c in TIKTOK_LONG_COLUMNS + TIKTOK_CLICK_COLUMNS],
-        *[parse_decimal(c).alias(c) for c in TIKTOK_DECIMAL_COLUMNS],
-    ]
-    w = _latest(raw, clean_text("item_id"), parsed)
+    counts = TIKTOK_LONG_COLUMNS + TIKTOK_CLICK_COLUMNS
+    w = _latest(raw, clean_text("item_id"), {
+        parse_epoch_timestamp: ["create_time"], parse_long: counts, parse_decimal: TIKTOK_DECIMAL_COLUMNS})
     out = w.select(
         F.lit("tiktok").alias("platform"),
         F.col("__content_key").alias("content_id"),
         clean_text("business_username").alias("account_name"),
+        parse_epoch_timestamp("create_time").alias("published_at"),
         F.lit("VIDEO").alias("content_format"),
-        *parsed,
+        *[parse_long(c).alias(c) for c in counts],
+        *[parse_decimal(c).alias(c) for c in TIKTOK_DECIMAL_COLUMNS],
         *([F.col(LOAD_ID)] if keep_load_id else []),
     )
     return _with_load_id(out, STG_TIKTOK_POSTS, keep_load_id)
@@ -124,15 +131,14 @@ def stg_comments(raw: DataFrame, platform: str, keep_load_id: bool = False) -> D
     comments, unknown labels and out-of-range confidences are kept.
     """
     time = parse_text_timestamp("comment_timestamp").alias("comment_timestamp")
-    confidence = parse_decimal("confidence_sentiment").alias("confidence_sentiment")
-    w = _latest(raw, clean_text("comment_id"), [time, confidence], [time])
+    w = _latest(raw, clean_text("comment_id"), {parse_decimal: ["confidence_sentiment"]}, [time])
     out = w.select(
         F.lit(platform).alias("platform"),
         clean_text("post_id").alias("content_id"),
         F.col("__content_key").alias("comment_id"),
         time,
         lower_clean("predicted_sentiment").alias("sentiment"),
-        confidence,
+        parse_decimal("confidence_sentiment").alias("confidence_sentiment"),
         *([F.col(LOAD_ID)] if keep_load_id else []),
     )
     return _with_load_id(out, STG_COMMENTS, keep_load_id)

@@ -1,33 +1,24 @@
 """Continuously maintained comment tables from streaming exports.
 
-Both raw comment tables are read as file streams.  A stateful operator
-keyed by (platform, clean comment id) keeps each comment's winning
-version, chosen exactly as staging chooses it: latest comment time (NULL
-earliest), then the greatest raw row.  Whenever a new version wins it
-emits a retraction of the previous winner (sign -1) and the new winner
-(sign +1); an older version arriving late changes nothing.  No watermark
-is used, so no lateness limit drops rows.
-
-Sinks run in ``foreachBatch`` and are idempotent per batch id, so a batch
-replayed after a failure leaves the same tables:
-
-* the comment mart is a keyed table whose touched buckets are replaced by
-  the new winners;
-* sentiment counts per content and hourly volumes are versioned tables in
-  two alternating slots: batch N reads the newest version older than N,
-  adds its signed changes and writes the other slot stamped with N.
-
-Progress (file offsets and operator state) lives in the checkpoint folder.
+Both raw comment tables are read as file streams.  Each micro-batch is merged
+into a stored table keyed by (platform, comment id), which keeps each comment's
+winning version as staging chooses it: latest comment time (NULL earliest),
+then the greatest raw row.  An older version arriving late changes nothing, and
+no watermark is used, so no lateness limit drops rows.
+
+Sentiment counts and hourly volumes are kept per bucket of that table.  After a
+merge only the touched buckets are counted again, and readers add the buckets
+up.  A comment that changes its label or post leaves its old count that way.
+
+A batch that is replayed after a failure merges the same rows and recounts the
+same buckets, so it leaves the same tables.  The checkpoint folder holds only
+the progress over the input files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from engagelens.functions import clean_text, lower_clean, parse_decimal, parse_text_timestamp
 from engagelens.plans import incremental
@@ -39,8 +30,8 @@ RAW_COMMENT_COLUMNS = (
     "confidence_sentiment",
 )
 RAW_COMMENT_SCHEMA = ", ".join(f"{c} string" for c in RAW_COMMENT_COLUMNS)
-STATE_SCHEMA = "ts long, " + RAW_COMMENT_SCHEMA
-CHANGE_SCHEMA = "sign int, platform string, ts long, " + RAW_COMMENT_SCHEMA
+COUNT_ROWS = "platform string, content_id string, total long, positive long, neutral long, negative long"
+HOURLY_ROWS = "platform string, hour_start timestamp, comments long, negative long"
 
 STREAM_MART = "stream_comment_mart"
 STREAM_COUNTS = "stream_sentiment_counts"
@@ -56,137 +47,57 @@ def read_comment_stream(spark: SparkSession, folder: str, platform: str,
     return reader.parquet(folder).select(F.lit(platform).alias("platform"), *RAW_COMMENT_COLUMNS)
 
 
-def _rank(row: Sequence) -> tuple:
-    """Ordering key: comment time (NULL earliest), then raw values (NULL lowest)."""
-    ts = row[0]
-    key = [(0, 0) if ts is None else (1, int(ts))]
-    key += [(0, "") if v is None else (1, v) for v in row[1:]]
-    return tuple(key)
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def _winner_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    platform = key[0]
-    current = tuple(state.get) if state.exists else None
-    best = current
-    for pdf in batches:
-        cols = pdf[["ts", *RAW_COMMENT_COLUMNS]]
-        for row in cols.itertuples(index=False, name=None):
-            ts = _none(row[0])
-            candidate = (None if ts is None else int(ts), *(_none(v) for v in row[1:]))
-            if best is None or _rank(candidate) > _rank(best):
-                best = candidate
-    if best is None or best == current:
-        return
-    rows = []
-    if current is not None:
-        rows.append((-1, platform, *current))
-    rows.append((1, platform, *best))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["sign", "platform", "ts", *RAW_COMMENT_COLUMNS])
-
-
-def comment_changes(streams: Sequence[DataFrame]) -> DataFrame:
-    """Signed winner changes per comment from the raw comment streams."""
-    raw = streams[0]
-    for s in streams[1:]:
-        raw = raw.unionByName(s)
-    keyed = raw.select(
-        "platform", clean_text("comment_id").alias("__comment_key"),
-        F.unix_micros(parse_text_timestamp("comment_timestamp")).alias("ts"), *RAW_COMMENT_COLUMNS,
-    ).where(F.col("__comment_key").isNotNull())
-    return keyed.groupBy("platform", "__comment_key").applyInPandasWithState(
-        _winner_changes, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def staged_changes(changes: DataFrame) -> DataFrame:
-    """Changes with values parsed as the comment staging model parses them."""
-    return changes.select(
-        "sign", "platform",
+def comment_versions(raw: DataFrame) -> DataFrame:
+    """Raw rows with a comment id, parsed as the comment staging model parses them.
+
+    The raw row comes first, so that it ranks versions of the same time.
+    """
+    return raw.select(
+        F.struct(*RAW_COMMENT_COLUMNS).alias("_raw"), "platform",
         clean_text("post_id").alias("content_id"),
         clean_text("comment_id").alias("comment_id"),
-        F.timestamp_micros(F.col("ts")).alias("comment_timestamp"),
+        parse_text_timestamp("comment_timestamp").alias("comment_timestamp"),
         lower_clean("predicted_sentiment").alias("sentiment"),
         parse_decimal("confidence_sentiment").alias("confidence_sentiment"),
-    )
-
-
-def _latest_version(warehouse: Warehouse, name: str, before_batch: int) -> DataFrame | None:
-    best = None
-    for slot in ("a", "b"):
-        slot_name = f"{name}__{slot}"
-        if not warehouse.exists("marts", slot_name):
-            continue
-        df = warehouse.read_table("marts", slot_name)
-        row = df.select(F.max("_batch").alias("b")).first()
-        if row is None or row["b"] is None or row["b"] >= before_batch:
-            continue
-        if best is None or row["b"] > best[0]:
-            best = (row["b"], df)
-    return None if best is None else best[1]
-
-
-def add_into_versioned(warehouse: Warehouse, name: str, deltas: DataFrame, keys: Sequence[str],
-                       values: Sequence[str], batch_id: int, keep: Column) -> None:
-    """Version ``batch_id`` = newest version before it plus ``deltas``, summed by key."""
-    previous = _latest_version(warehouse, name, batch_id)
-    combined = deltas.select(*keys, *values)
-    if previous is not None:
-        combined = previous.select(*keys, *values).unionByName(combined)
-    summed = combined.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
-    out = summed.where(keep).withColumn("_batch", F.lit(batch_id).cast("long"))
-    slot = "a" if batch_id % 2 == 0 else "b"
-    warehouse.write_table(out, "marts", f"{name}__{slot}")
-
-
-def read_versioned(warehouse: Warehouse, name: str) -> DataFrame:
-    latest = _latest_version(warehouse, name, 2**62)
-    if latest is None:
-        raise FileNotFoundError(f"no committed version of {name}")
-    return latest.drop("_batch")
-
-
-def _mart_sink(spark: SparkSession, warehouse: Warehouse, buckets: int):
-    def sink(changes: DataFrame, batch_id: int) -> None:
-        winners = staged_changes(changes).where(F.col("sign") == 1).select(*STG_COMMENTS)
-        if warehouse.exists("marts", STREAM_MART):
-            incremental.replace_keyed(spark, warehouse, STREAM_MART, winners, ["platform", "comment_id"], buckets)
-        else:
-            incremental.write_keyed(warehouse, winners, STREAM_MART, ["platform", "comment_id"], buckets)
-    return sink
-
-
-def _counts_sink(warehouse: Warehouse):
-    def sink(changes: DataFrame, batch_id: int) -> None:
-        staged = staged_changes(changes)
-        s, sign = F.col("sentiment"), F.col("sign")
-        deltas = staged.groupBy("platform", "content_id").agg(
-            F.sum(sign).alias("total"),
-            F.sum(F.when(s == POSITIVE, sign).otherwise(0)).alias("positive"),
-            F.sum(F.when(s == NEUTRAL, sign).otherwise(0)).alias("neutral"),
-            F.sum(F.when(s == NEGATIVE, sign).otherwise(0)).alias("negative"),
-        )
-        add_into_versioned(warehouse, STREAM_COUNTS, deltas, ["platform", "content_id"],
-                           ["total", "positive", "neutral", "negative"], batch_id, F.col("total") != 0)
-    return sink
-
-
-def _hourly_sink(warehouse: Warehouse):
-    def sink(changes: DataFrame, batch_id: int) -> None:
-        staged = staged_changes(changes).where(F.col("comment_timestamp").isNotNull())
-        sign = F.col("sign")
-        deltas = staged.groupBy(
-            "platform", F.date_trunc("hour", "comment_timestamp").alias("hour_start")
-        ).agg(
-            F.sum(sign).alias("comments"),
-            F.sum(F.when(F.col("sentiment") == NEGATIVE, sign).otherwise(0)).alias("negative"),
-        )
-        add_into_versioned(warehouse, STREAM_HOURLY, deltas, ["platform", "hour_start"],
-                           ["comments", "negative"], batch_id, F.col("comments") != 0)
-    return sink
+    ).where(F.col("comment_id").isNotNull())
+
+
+def _with_label(label: str) -> Column:
+    return F.count_if(F.col("sentiment") == label)
+
+
+def sentiment_counts(comments: DataFrame) -> DataFrame:
+    """Comments per bucket and content, by label."""
+    return comments.groupBy(incremental.BUCKET, "platform", "content_id").agg(
+        F.count(F.lit(1)).alias("total"), _with_label(POSITIVE).alias("positive"),
+        _with_label(NEUTRAL).alias("neutral"), _with_label(NEGATIVE).alias("negative"))
+
+
+def hourly_volume(comments: DataFrame) -> DataFrame:
+    """Comments per bucket and hour; those without a time share a NULL hour."""
+    hour = F.date_trunc("hour", "comment_timestamp").alias("hour_start")
+    return comments.groupBy(incremental.BUCKET, "platform", hour).agg(
+        F.count(F.lit(1)).alias("comments"), _with_label(NEGATIVE).alias("negative"))
+
+
+SUMMARIES = {"mart": None, "counts": (STREAM_COUNTS, sentiment_counts), "hourly": (STREAM_HOURLY, hourly_volume)}
+
+
+def merge_batch(warehouse: Warehouse, raw: DataFrame, sink: str, buckets: int) -> None:
+    """Merge one batch of raw rows and recount the buckets it touched."""
+    versions = comment_versions(raw).persist()
+    try:
+        if not warehouse.exists("marts", STREAM_MART):
+            incremental.write_keyed(warehouse, versions.limit(0), STREAM_MART, ["platform", "comment_id"], buckets)
+        touched = incremental.merge_keyed(warehouse.spark, warehouse, STREAM_MART, versions,
+                                          ["platform", "comment_id"], [F.col("comment_timestamp")], buckets)
+    finally:
+        versions.unpersist()
+    if SUMMARIES[sink] and touched:
+        name, summarise = SUMMARIES[sink]
+        merged = incremental.read_keyed(warehouse, STREAM_MART, incremental.COMMENT_ROWS)
+        incremental.publish_buckets(warehouse, summarise(merged.where(F.col(incremental.BUCKET).isin(touched))), name,
+                                    "full" if len(touched) == buckets else "part")
 
 
 def run_comment_stream(spark: SparkSession, instagram_dir: str, tiktok_dir: str, warehouse: Warehouse,
@@ -201,13 +112,8 @@ def run_comment_stream(spark: SparkSession, instagram_dir: str, tiktok_dir: str,
     """
     streams = [read_comment_stream(spark, instagram_dir, "instagram", max_files_per_trigger),
                read_comment_stream(spark, tiktok_dir, "tiktok", max_files_per_trigger)]
-    handlers = {
-        "mart": lambda: _mart_sink(spark, warehouse, buckets),
-        "counts": lambda: _counts_sink(warehouse),
-        "hourly": lambda: _hourly_sink(warehouse),
-    }
-    writer = (comment_changes(streams).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(handlers[sink]()))
+    writer = (streams[0].unionByName(streams[1]).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: merge_batch(warehouse, batch, sink, buckets)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -219,10 +125,16 @@ def stream_mart(warehouse: Warehouse) -> DataFrame:
     return incremental.read_keyed(warehouse, STREAM_MART, incremental.COMMENT_ROWS).select(*STG_COMMENTS)
 
 
+def _summed(warehouse: Warehouse, name: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
+    parts = incremental.read_keyed(warehouse, name, schema)
+    return parts.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
 def stream_counts(warehouse: Warehouse) -> DataFrame:
-    return read_versioned(warehouse, STREAM_COUNTS).select(
-        "platform", "content_id", "total", "positive", "neutral", "negative")
+    return _summed(warehouse, STREAM_COUNTS, COUNT_ROWS, ["platform", "content_id"],
+                   ["total", "positive", "neutral", "negative"])
 
 
 def stream_hourly(warehouse: Warehouse) -> DataFrame:
-    return read_versioned(warehouse, STREAM_HOURLY).select("platform", "hour_start", "comments", "negative")
+    return _summed(warehouse, STREAM_HOURLY, HOURLY_ROWS, ["platform", "hour_start"],
+                   ["comments", "negative"]).where(F.col("hour_start").isNotNull())
