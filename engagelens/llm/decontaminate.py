@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelens.llm.texts import read_table
+from engagelens.llm.texts import read_table, text_hash
 
 WINDOW = 10
 FILTER_BITS = 1 << 22
@@ -109,8 +109,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         found = F.concat(none, *[passages(words, length, size) for length, size in lengths])
         return F.struct(F.size(words).cast("long").alias("n_words"), found.alias("found"))
 
-    key = F.xxhash64(F.coalesce("text", F.lit("")))
-    scanned = documents.select("doc_id", key.alias("text_hash"), let(words_of(F.col("text")), scan).alias("scan"))
+    scanned = documents.select("doc_id", text_hash(F.col("text")).alias("text_hash"), let(words_of(F.col("text")), scan).alias("scan"))
     rows = scanned.select("doc_id", "text_hash", "scan.n_words",
                           F.posexplode_outer("scan.found").alias("place", "candidate"))
     # A row without a candidate gets a key of its own: a word cannot hold this character.
@@ -147,8 +146,8 @@ def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFram
     """The rows of ``documents`` that hold no benchmark passage, with all their columns."""
     hit = (find_passages(documents, benchmark).where(F.size("spans") > 0)
            .select(F.col("doc_id").alias("_hit_id"), F.col("text_hash").alias("_hit_text")).distinct())
-    key = F.xxhash64(F.coalesce(documents["text"], F.lit("")))
-    return documents.join(hit, documents["doc_id"].eqNullSafe(hit["_hit_id"]) & (key == hit["_hit_text"]), "left_anti")
+    same = documents["doc_id"].eqNullSafe(hit["_hit_id"]) & (text_hash(documents["text"]) == hit["_hit_text"])
+    return documents.join(hit, same, "left_anti")
 
 
 def contamination_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelens.llm.texts import LETTERS, WordTable, labelled_sample, read_table, slice_batches
+from engagelens.llm.texts import LETTERS, WordTable, labelled_sample, read_table, slice_batches, unused_name
 
 UNDETERMINED = "und"
 SEQUENCE = 64
@@ -223,8 +223,9 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
             yield pd.DataFrame({"lang_pred": names[best],
                                 "score": np.clip(sums.max(axis=1) / np.maximum(1, counts), 0, 1)})
 
-    found = documents.withColumn("_language", predicted(F.col(text)))
-    return found.withColumns({c: F.col(f"_language.{c}") for c in ("lang_pred", "score")}).drop("_language")
+    held = unused_name(documents, "_language")
+    found = documents.withColumn(held, predicted(F.col(text)))
+    return found.withColumns({c: F.col(f"{held}.{c}") for c in ("lang_pred", "score")}).drop(held)
 
 
 def held_out() -> Column:

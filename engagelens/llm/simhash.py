@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagelens.llm.components import connected_components
-from engagelens.llm.texts import read_table, word_runs
+from engagelens.llm.texts import read_table, text_hash, word_runs
 from engagelens.session import materialize
 
 BITS = 64
@@ -202,19 +202,33 @@ def fingerprint_links(fingerprints: DataFrame, budget: int = BIT_BUDGET) -> Data
 
 
 def near_duplicate_groups(documents: DataFrame, budget: int = BIT_BUDGET, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``documents``.
+    """``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id`` of every row of ``documents``.
 
-    ``component_id`` is the smallest ``doc_id`` that a chain of links reaches.
+    ``component_id`` is the smallest ``doc_id`` that a chain of links reaches.  ``text_hash``
+    tells rows apart that share a ``doc_id`` but not their text.
     """
     prints = materialize(with_fingerprint(documents.select("doc_id", "text"), width=width)
-                         .select("doc_id", "fingerprint"), "fingerprints")
+                         .select("doc_id", text_hash(F.col("text")).alias("text_hash"), "fingerprint"), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
     linked = connected_components(fingerprint_links(distinct.select("fingerprint"), budget))
     rooted = (distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("component", F.coalesce("component", "fingerprint")))
     named = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_print = rooted.join(named, "component").select("fingerprint", "component_id")
-    return prints.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(by_print, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+
+
+def without_copies(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that stand for their near-duplicate group, with all their columns.
+
+    That is the document with the smallest ``doc_id``.  Rows that repeat both its id and its
+    text stay with it; a group in which no row has an id stays whole.
+    """
+    copies = (near_duplicate_groups(documents).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+              .select(F.col("doc_id").alias("_copy_id"), F.col("text_hash").alias("_copy_text")).distinct())
+    same = (documents["doc_id"].eqNullSafe(copies["_copy_id"])
+            & (text_hash(documents["text"]) == copies["_copy_text"]))
+    return documents.join(copies, same, "left_anti")
 
 
 def near_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelens.llm.texts import LETTERS, WordTable, labelled_sample, read_table, slice_batches
+from engagelens.llm.texts import LETTERS, WordTable, labelled_sample, read_table, slice_batches, unused_name
 
 PREFIXES = range(4, 9)
 LEAST_DOCUMENTS = 4
@@ -163,8 +163,9 @@ def classify(documents: DataFrame, model: ToxicityModel, text: str = "text") ->
         for texts in batches:
             yield pd.DataFrame(model.probabilities(describer.describe(texts)), columns=columns)
 
-    found = documents.withColumn("_toxicity", classified(F.col(text)))
-    found = found.withColumns({c: F.col(f"_toxicity.{c}") for c in columns}).drop("_toxicity")
+    held = unused_name(documents, "_toxicity")
+    found = documents.withColumn(held, classified(F.col(text)))
+    found = found.withColumns({c: F.col(f"{held}.{c}") for c in columns}).drop(held)
     return found.withColumn("is_toxic", F.col(columns[-1]) >= THRESHOLD)
 
 
