@@ -103,16 +103,15 @@ def comment_volume_by_post_age(performance: DataFrame, comments: DataFrame, cap_
     """Comments per platform by whole days since publishing; ages from ``cap_days`` pooled."""
     posts = performance.where(F.col("published_at").isNotNull()).select(
         "platform", "content_id", "published_at")
-    timed = comments.where(F.col("comment_timestamp").isNotNull()).select(
-        "platform", "content_id", "comment_timestamp", "sentiment")
+    timed = comments.where(F.col("comment_timestamp").isNotNull()).groupBy(
+        "platform", "content_id", "comment_timestamp").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if(F.col("sentiment") == NEGATIVE).alias("negative"))
     joined = timed.join(posts, ["platform", "content_id"], "inner")
     micros = "(unix_micros(comment_timestamp) - unix_micros(published_at))"
     day = "86400000000"
     age = F.expr(f"({micros} - pmod({micros}, {day})) div {day}").cast("int")
     return joined.withColumn("age_days", F.least(age, F.lit(cap_days))).groupBy("platform", "age_days").agg(
-        F.count(F.lit(1)).alias("comments"),
-        F.count_if(F.col("sentiment") == NEGATIVE).alias("negative"),
-    )
+        F.sum("comments").alias("comments"), F.sum("negative").alias("negative"))
 
 
 def comments_outside_period(performance: DataFrame, comments: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ midway leaves the table as it was.  Keys are never deleted; re-applying the
 same batch yields the same rows, so a retried merge is harmless.  Each stored
 row keeps the ``_load_id`` of the load it came from, which ranks a later load
 above an earlier one.
+
+Comments are merged into the comment mart that reports read.  A build stores that mart
+as a whole; the next merge first deals it into buckets.
 """
 
 from __future__ import annotations
@@ -46,19 +49,35 @@ def write_keyed(warehouse: Warehouse, df: DataFrame, name: str, keys: Sequence[s
     publish_buckets(warehouse, df.withColumn(BUCKET, bucket_of(keys, buckets)), name, "full")
 
 
+def _stored_buckets(spark: SparkSession, version: str) -> list[str]:
+    return [name for name in child_names(spark, version) if name.startswith(f"{BUCKET}=")]
+
+
+def _deal_into_buckets(warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str], buckets: int) -> None:
+    """Store a table that was written as a whole anew by bucket; columns it lacks become NULL."""
+    newest = warehouse.versions("marts", name)[-1:]
+    if newest and newest[0].endswith("-full") and not _stored_buckets(warehouse.spark, newest[0]):
+        write_keyed(warehouse, read_keyed(warehouse, name, schema).drop(BUCKET), name, keys, buckets)
+
+
 def read_keyed(warehouse: Warehouse, name: str, schema: StructType | str) -> DataFrame:
     """The newest copy of every bucket since the last full version.
 
-    ``schema`` describes the rows, so that a table without any can be read too.
+    ``schema`` describes the rows, so that a table without any can be read too.  Rows
+    of a table that was written as a whole have no bucket.
     """
     spark = warehouse.spark
     found = warehouse.versions("marts", name)
     if not found:
         raise IncompleteTableError(f"marts.{name} is missing or incomplete")
-    table = spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0))
+    empty = spark.createDataFrame([], schema)
+    table = empty.withColumn(BUCKET, F.lit(None).cast("int"))
     seen: set[str] = set()
     for version in reversed(found):
-        own = [b for b in child_names(spark, version) if b.startswith(f"{BUCKET}=") and b not in seen]
+        stored = _stored_buckets(spark, version)
+        if not stored and not seen and version.endswith("-full"):
+            return spark.read.schema(empty.schema).parquet(version).withColumn(BUCKET, F.lit(None).cast("int"))
+        own = [b for b in stored if b not in seen]
         seen.update(own)
         if own:
             rows = spark.read.schema(table.schema).option("basePath", version).parquet(*[f"{version}/{b}" for b in own])
@@ -80,6 +99,7 @@ def merge_keyed(spark: SparkSession, warehouse: Warehouse, name: str, updates: D
     touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
         return []
+    _deal_into_buckets(warehouse, name, updates.schema, keys, buckets)
     stored = read_keyed(warehouse, name, updates.schema).where(F.col(BUCKET).isin(touched))
     columns = [c for c in updates.columns]
     both = stored.select(*columns, BUCKET).unionByName(tagged.select(*columns, BUCKET))
@@ -94,10 +114,15 @@ def _staged_comments_with_load(raw: DataFrame, platform: str) -> DataFrame:
     return staging.stg_comments(raw, platform, keep_load_id=True)
 
 
-COMMENT_MART = "mart_comment_sentiment_incremental"
+COMMENT_MART = "mart_comment_sentiment"
 POSTS_TABLE = "stg_tiktok_posts_incremental"
 
 
+def comment_mart(warehouse: Warehouse) -> DataFrame:
+    """The stored comment mart with everything merged into it."""
+    return read_keyed(warehouse, COMMENT_MART, COMMENT_ROWS).select(*STG_COMMENTS)
+
+
 def load_comment_mart(spark: SparkSession, warehouse: Warehouse, instagram: DataFrame,
                       tiktok: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Build the keyed comment mart from a first load of both raw comment tables."""
@@ -114,7 +139,7 @@ def upsert_comments(spark: SparkSession, warehouse: Warehouse, instagram: DataFr
     ts = F.col("comment_timestamp")
     merge_keyed(spark, warehouse, COMMENT_MART, updates, ["platform", "comment_id"],
                 [ts, F.col(LOAD_ID)], buckets)
-    return read_keyed(warehouse, COMMENT_MART, updates.schema).select(*STG_COMMENTS)
+    return comment_mart(warehouse)
 
 
 def _staged_posts_with_load(raw: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from engagelens.plans import quality
+from engagelens.plans import incremental, quality
 from engagelens.plans.models import MART_MODELS, MODEL_LAYERS, Models
 from engagelens.plans.reports import REPORTS, run_report
 from engagelens.schemas import RAW_TABLES
@@ -26,6 +26,7 @@ from engagelens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+SENTIMENT_MART = "mart_content_with_sentiment"
 Progress = Callable[[str, str], None]
 
 
@@ -120,8 +121,20 @@ def materialize_layers(spark: SparkSession, raw: dict[str, DataFrame], warehouse
         rows, "layer string, name string, materialization string, row_count long")
 
 
+def stored_mart(warehouse: Warehouse, name: str) -> DataFrame:
+    return incremental.comment_mart(warehouse) if name == incremental.COMMENT_MART else warehouse.read_table("marts", name)
+
+
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {n: warehouse.read_table("marts", n) for n in MART_MODELS}
+    """The stored marts for ``Models``.
+
+    When comments were merged after the last build, the sentiment mart is left out, so
+    that it is counted anew from the other two.
+    """
+    found = {n: stored_mart(warehouse, n) for n in MART_MODELS}
+    if warehouse.last_version("marts", incremental.COMMENT_MART) > warehouse.last_version("marts", SENTIMENT_MART):
+        del found[SENTIMENT_MART]
+    return found
 
 
 def report_preview(spark: SparkSession, models: Models, names=tuple(REPORTS), preview_rows: int = 5) -> DataFrame:
@@ -186,7 +199,7 @@ def full_refresh(spark: SparkSession, csv_dir: str, warehouse: Warehouse, retrie
 def stored_objects(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """(layer, name, row_count) of every stored raw table and mart."""
     rows = [("raw", n, warehouse.read_table("raw", n).count()) for n in RAW_TABLES]
-    rows += [("marts", n, warehouse.read_table("marts", n).count()) for n in MART_MODELS]
+    rows += [("marts", n, stored_mart(warehouse, n).count()) for n in MART_MODELS]
     return spark.createDataFrame(rows, "layer string, name string, row_count long")
 
 

@@ -49,8 +49,17 @@ class Warehouse:
         return versions(self.spark, self.path(layer, name))
 
     def superseded(self, layer: str, name: str) -> list[str]:
-        """Versions that new readers no longer use."""
-        return self.versions(layer, name)[:-1]
+        """Versions that new readers no longer use: all before the last full one."""
+        full = self.last_full(layer, name)
+        return [v for v in self.versions(layer, name) if v.rsplit("/", 1)[1] < full]
+
+    def last_version(self, layer: str, name: str) -> str:
+        """Label of the newest version, empty if there is none; labels of all tables sort by time."""
+        return max((v.rsplit("/", 1)[1] for v in self.versions(layer, name)), default="")
+
+    def last_full(self, layer: str, name: str) -> str:
+        """Label of the newest version that holds the whole table."""
+        return max((v.rsplit("/", 1)[1] for v in self.versions(layer, name) if v.endswith("-full")), default="")
 
     def exists(self, layer: str, name: str) -> bool:
         return bool(self.versions(layer, name))

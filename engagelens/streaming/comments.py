@@ -1,14 +1,14 @@
 """Continuously maintained comment tables from streaming exports.
 
 Both raw comment tables are read as file streams.  Each micro-batch is merged
-into a stored table keyed by (platform, comment id), which keeps each comment's
+into the comment mart by (platform, comment id), which keeps each comment's
 winning version as staging chooses it: latest comment time (NULL earliest),
 then the greatest raw row.  An older version arriving late changes nothing, and
 no watermark is used, so no lateness limit drops rows.
 
 Sentiment counts and hourly volumes are kept per bucket of that table.  After a
-merge only the touched buckets are counted again, and readers add the buckets
-up.  A comment that changes its label or post leaves its old count that way.
+merge only the touched buckets are counted again (all of them at first, or when the
+mart was built anew since), and readers add the buckets up.  A comment that changes its label or post leaves its old count that way.
 
 A batch that is replayed after a failure merges the same rows and recounts the
 same buckets, so it leaves the same tables.  The checkpoint folder holds only
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from engagelens.functions import clean_text, lower_clean, parse_decimal, parse_text_timestamp
 from engagelens.plans import incremental
-from engagelens.schemas import NEGATIVE, NEUTRAL, POSITIVE, STG_COMMENTS
+from engagelens.schemas import NEGATIVE, NEUTRAL, POSITIVE
 from engagelens.sources.warehouse import Warehouse
 
 RAW_COMMENT_COLUMNS = (
@@ -33,7 +33,6 @@ RAW_COMMENT_SCHEMA = ", ".join(f"{c} string" for c in RAW_COMMENT_COLUMNS)
 COUNT_ROWS = "platform string, content_id string, total long, positive long, neutral long, negative long"
 HOURLY_ROWS = "platform string, hour_start timestamp, comments long, negative long"
 
-STREAM_MART = "stream_comment_mart"
 STREAM_COUNTS = "stream_sentiment_counts"
 STREAM_HOURLY = "stream_hourly_comment_volume"
 
@@ -85,19 +84,22 @@ SUMMARIES = {"mart": None, "counts": (STREAM_COUNTS, sentiment_counts), "hourly"
 
 def merge_batch(warehouse: Warehouse, raw: DataFrame, sink: str, buckets: int) -> None:
     """Merge one batch of raw rows and recount the buckets it touched."""
+    rebuilt = SUMMARIES[sink] and warehouse.last_full("marts", incremental.COMMENT_MART) > warehouse.last_version(
+        "marts", SUMMARIES[sink][0])
     versions = comment_versions(raw).persist()
     try:
-        if not warehouse.exists("marts", STREAM_MART):
-            incremental.write_keyed(warehouse, versions.limit(0), STREAM_MART, ["platform", "comment_id"], buckets)
-        touched = incremental.merge_keyed(warehouse.spark, warehouse, STREAM_MART, versions,
+        if not warehouse.exists("marts", incremental.COMMENT_MART):
+            incremental.write_keyed(warehouse, versions.limit(0), incremental.COMMENT_MART, ["platform", "comment_id"], buckets)
+        touched = incremental.merge_keyed(warehouse.spark, warehouse, incremental.COMMENT_MART, versions,
                                           ["platform", "comment_id"], [F.col("comment_timestamp")], buckets)
     finally:
         versions.unpersist()
     if SUMMARIES[sink] and touched:
         name, summarise = SUMMARIES[sink]
-        merged = incremental.read_keyed(warehouse, STREAM_MART, incremental.COMMENT_ROWS)
-        incremental.publish_buckets(warehouse, summarise(merged.where(F.col(incremental.BUCKET).isin(touched))), name,
-                                    "full" if len(touched) == buckets else "part")
+        merged = incremental.read_keyed(warehouse, incremental.COMMENT_MART, incremental.COMMENT_ROWS)
+        whole = rebuilt or len(touched) == buckets
+        counted = merged if whole else merged.where(F.col(incremental.BUCKET).isin(touched))
+        incremental.publish_buckets(warehouse, summarise(counted), name, "full" if whole else "part")
 
 
 def run_comment_stream(spark: SparkSession, instagram_dir: str, tiktok_dir: str, warehouse: Warehouse,
@@ -122,7 +124,7 @@ def run_comment_stream(spark: SparkSession, instagram_dir: str, tiktok_dir: str,
 
 
 def stream_mart(warehouse: Warehouse) -> DataFrame:
-    return incremental.read_keyed(warehouse, STREAM_MART, incremental.COMMENT_ROWS).select(*STG_COMMENTS)
+    return incremental.comment_mart(warehouse)
 
 
 def _summed(warehouse: Warehouse, name: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:

@@ -8,10 +8,14 @@ from __future__ import annotations
 import pytest
 
 from engagelens.plans import audit, incremental, refresh
+from engagelens.plans.models import Models
+from engagelens.plans.reports import run_report
 from engagelens.schemas import RAW_TABLES
+from engagelens.sources.csv import csv_path, read_csv_text
 from engagelens.sources.load import add_lineage
 from engagelens.sources.raw import read_all_raw
 from engagelens.sources.warehouse import Warehouse
+from tests.test_golden import GOLDEN
 from tests.test_incremental import COMMENT_SCHEMA, _comments, _state
 
 
@@ -46,6 +50,25 @@ def test_merge_into_an_empty_first_load(spark, tmp_path):
     assert incremental.upsert_comments(spark, wh, _comments(spark, rows, "2"), empty, buckets=4).count() == 1
 
 
+def test_reports_see_merged_comments(spark, tmp_path):
+    golden = {n: read_csv_text(spark, csv_path(GOLDEN, n)) for n in RAW_TABLES}
+    wh = Warehouse(spark, str(tmp_path))
+    refresh.store_marts(Models(golden), wh)
+    empty = add_lineage(spark.createDataFrame([], COMMENT_SCHEMA), "1")
+
+    def negative_shares():
+        rows = run_report("most_negative_platform", Models(golden, stored_marts=refresh.stored_marts(wh))).collect()
+        return {r[0]: tuple(r[1:4]) for r in rows}
+
+    assert negative_shares() == {"ana": ("instagram", 3, 1), "bia": ("tiktok", 3, 2)}
+    later = [("instagram", "ig4", "new1", "2025-06-01 10:00:00 UTC", "negativo", "0.9"),
+             ("instagram", "ig4", "new2", "2025-06-01 10:00:00 UTC", "negativo", "0.9")]
+    incremental.upsert_comments(spark, wh, _comments(spark, later, "2"), empty, buckets=4)
+    assert negative_shares() == {"ana": ("instagram", 3, 1), "bia": ("instagram", 4, 3)}
+    refresh.store_marts(Models(golden), wh)
+    assert negative_shares()["bia"] == ("tiktok", 3, 2)
+
+
 @pytest.mark.parametrize(("table", "column", "value"), [
     ("instagram_media", "like_count", "12x"), ("tiktok_posts", "website_clicks", "12x"),
     ("instagram_media", "timestamp", "10:00:00")])
