@@ -1,8 +1,8 @@
 """Document quality from random-indexing word vectors and a small neural network.
 
-Every token has a sparse random index vector; a token's vector is the sum of the index
-vectors around its occurrences in the training sample.  A document is the mean of its
-tokens' vectors.  Repeating the previous token and writing in capitals count as tokens of
+Every token is hashed to one of ``SLOTS`` slots, and each slot has a sparse random index
+vector.  A token's vector is the sum of the index vectors around its slot's occurrences in
+all documents, labelled or not.  A document is the mean of its tokens' vectors.  Repeating the previous token and writing in capitals count as tokens of
 their own, so that such text looks different from prose.  A two-layer network turns the
 document vector into a probability, whose temperature is set on documents the network
 has not seen.
@@ -13,6 +13,7 @@ A null or empty text has the zero vector and is scored like any other.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 from engagelens.llm.texts import WordTable, labelled_sample, read_table, slice_batches
 
 TOKENS = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
+SLOTS = 1 << 18
 DIMENSIONS = 32
 NONZERO = 4
 NEIGHBOURS = 2
-RARE, CAPITALS, AGAIN = "<rare>", "<capitals>", "<again>"
+# Rows after those of the slots: the gap between documents, and the markers.
+GAP, CAPITALS, AGAIN = SLOTS, SLOTS + 1, SLOTS + 2
 THRESHOLD = 0.3
 HIDDEN = 24
 STEPS = 400
@@ -38,14 +41,14 @@ MAX_TRAINING_CHARS = 6_000
 
 @dataclass(frozen=True)
 class QualityModel:
-    vectors: dict[str, np.ndarray]
+    vectors: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     layers: tuple[np.ndarray, np.ndarray, np.ndarray, float]
     temperature: float
 
     def token_vectors(self, tokens: list[str]) -> np.ndarray:
-        rows = np.array([self.vectors.get(t.lower(), self.vectors[RARE]) for t in tokens], np.float32)
+        rows = self.vectors[token_slots(tokens)]
         loud = np.fromiter((len(t) > 1 and t.isupper() for t in tokens), bool, len(tokens))
         rows[loud] += self.vectors[CAPITALS]
         return rows
@@ -65,28 +68,76 @@ def _forward(layers, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hidden, hidden @ outer + bias
 
 
-def word_vectors(texts: list[str]) -> dict[str, np.ndarray]:
-    """Random-indexing vectors of the tokens that occur twice or more, and of the markers."""
-    tokens = [t.lower() for text in texts for t in [*TOKENS.findall(text), ""]]
-    codes, names = pd.factorize(np.array(tokens, object))
-    rare = np.bincount(codes, minlength=len(names)) < 2
-    known = np.flatnonzero(~rare & (names != ""))
-    known = known[np.argsort(names[known].astype(str))]
-    order = np.zeros(len(names), np.int64)
-    order[known] = np.arange(1, len(known) + 1)  # 0: all rare tokens
-    codes = order[codes]
+def token_slots(tokens: list[str]) -> np.ndarray:
+    return np.fromiter((zlib.crc32(t.lower().encode()) % SLOTS for t in tokens), np.int64, len(tokens))
+
+
+def index_vectors() -> np.ndarray:
+    """The random index vectors of all slots and markers; the gap's is zero."""
     draw = np.random.default_rng(11)
-    index = np.zeros((len(known) + 3, DIMENSIONS), np.float32)
-    places = np.argsort(draw.random(index.shape), axis=1)[:, :NONZERO]
-    np.put_along_axis(index, places, draw.choice([-1, 1], places.shape).astype(np.float32), axis=1)
-    around = np.zeros((len(known) + 1, DIMENSIONS))
-    for away in range(1, NEIGHBOURS + 1):
-        for here, there in ((codes[away:], codes[:-away]), (codes[:-away], codes[away:])):
-            for d in range(DIMENSIONS):
-                around[:, d] += np.bincount(here, index[there, d], len(around))
+    index = np.zeros((SLOTS + 3, DIMENSIONS), np.int8)
+    places = np.argsort(draw.random(index.shape, np.float32), axis=1)[:, :NONZERO]
+    np.put_along_axis(index, places, draw.choice(np.array([-1, 1], np.int8), places.shape), axis=1)
+    index[GAP] = 0
+    return index
+
+
+def add_contexts(sums: np.ndarray, slots: np.ndarray, index: np.ndarray) -> None:
+    """Add to each slot's row of ``sums`` the index vectors around its occurrences.
+
+    The first ``NEIGHBOURS`` of ``slots`` were the last of the call before, so pairs among
+    them are not counted again.
+    """
+    used, codes = np.unique(slots, return_inverse=True)
+    found = np.empty((DIMENSIONS, len(used)))
+    for d, column in enumerate(index[used].T.astype(float)):
+        values = column[codes]
+        around = np.zeros(len(slots))
+        for away in range(1, NEIGHBOURS + 1):
+            before, after = slice(NEIGHBOURS - away, len(slots) - away), slice(NEIGHBOURS, None)
+            around[before] += values[after]
+            around[after] += values[before]
+        found[d] = np.bincount(codes, around, len(used))
+    sums[used] += found.T.astype(np.int64)
+
+
+def word_vectors(documents: DataFrame) -> np.ndarray:
+    """Random-indexing vectors of all slots, from every document, and of the markers."""
+    index = index_vectors()
+    names = [f"d{d}" for d in range(DIMENSIONS)]
+
+    def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = WordTable(lambda tokens: token_slots(tokens)[:, None])  # its floats hold slot numbers exactly
+        sums = np.zeros((SLOTS + 1, DIMENSIONS), np.int64)
+        gap = np.full(NEIGHBOURS, GAP)
+        last = gap
+        for batch in batches:
+            owner = None
+            for owners, slices in slice_batches(batch["text"]):
+                parts = [last]
+                for number, part in zip(owners, slices, strict=True):
+                    if number != owner:
+                        parts.append(gap)
+                        owner = number
+                    values, codes = table.lookup(TOKENS.findall(part))
+                    if len(codes):
+                        parts.append(values[codes, 0].astype(np.int64))
+                slots = np.concatenate(parts)
+                add_contexts(sums, slots, index)
+                last = slots[-NEIGHBOURS:]
+        seen = np.flatnonzero(sums[:GAP].any(axis=1))
+        for rows in np.array_split(seen, len(seen) // 10_000 + 1):
+            yield pd.DataFrame(sums[rows], columns=names).assign(slot=rows)
+
+    partial = documents.select("text").mapInPandas(contexts, ", ".join(f"{n} long" for n in [*names, "slot"]))
+    total = partial.groupBy("slot").agg(*(F.sum(n).cast("float").alias(n) for n in names)).toArrow()
+    around, seen = np.zeros(index.shape, np.float32), total["slot"].to_numpy()
+    for d, name in enumerate(names):
+        around[seen, d] = total[name].to_numpy()
     around /= np.maximum(1e-6, np.linalg.norm(around, axis=1, keepdims=True))
-    vectors = (around + index[:len(around)] / np.sqrt(NONZERO)).astype(np.float32)
-    return dict(zip([RARE, *names[known]], vectors, strict=True)) | {CAPITALS: index[-2], AGAIN: index[-1]}
+    around[:GAP] += index[:GAP] / np.float32(np.sqrt(NONZERO))
+    around[GAP:] = index[GAP:]
+    return around
 
 
 class Pooler:
@@ -115,9 +166,9 @@ class Pooler:
         return sums / np.maximum(1, counts)[:, None]
 
 
-def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray) -> QualityModel:
-    """Word vectors, network and temperature from labelled texts; ``weights`` per text."""
-    flat = QualityModel(word_vectors(texts), np.zeros(DIMENSIONS), np.ones(DIMENSIONS),
+def fit(vectors: np.ndarray, texts: list[str], labels: np.ndarray, weights: np.ndarray) -> QualityModel:
+    """Network and temperature from labelled texts, over given word vectors; ``weights`` per text."""
+    flat = QualityModel(vectors, np.zeros(DIMENSIONS), np.ones(DIMENSIONS),
                         (np.zeros((DIMENSIONS, 1)), np.zeros(1), np.zeros(1), 0.0), 1.0)
     if not len(texts):
         return flat
@@ -166,13 +217,14 @@ def held_out() -> Column:
 
 
 def fit_on(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on a bounded sample of the labelled documents that are not held out."""
+    """Word vectors of all documents; the network is fitted on a bounded sample of the labelled
+    ones that are not held out."""
     usable = labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
     counts = {row["quality"]: row["count"] for row in usable.groupBy("quality").count().collect()}
     sample = labelled_sample(documents, usable, "quality", DOCS_PER_LABEL, MAX_TRAINING_CHARS)
     taken = sample["quality"].value_counts()
     weights = sample["quality"].map(lambda q: counts[q] / taken[q]).to_numpy(float)
-    return fit(sample["text"].tolist(), sample["quality"].to_numpy(), weights)
+    return fit(word_vectors(documents), sample["text"].tolist(), sample["quality"].to_numpy(), weights)
 
 
 def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:

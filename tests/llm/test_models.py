@@ -53,6 +53,26 @@ def test_quality_of_held_out_documents(spark, sf_dir, documents, odd):
     assert all(0 <= r["score"] <= 1 for r in quality.score(odd, model).collect())
 
 
+def test_word_vectors_count_every_document(spark):
+    # Made-up texts; only the first two have labels.
+    texts = ["good text here", "bad text there", "a quokka eats leaves", "the zebra runs far", None, "",
+             "one two three four five " * 60_000]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality long")
+    model = quality.fit_on(documents, labels)
+    index = quality.index_vectors().astype(float)
+    sums = np.zeros_like(index)
+    for text in texts:
+        slots = quality.token_slots((text or "").split())
+        for away in (1, 2):
+            np.add.at(sums, slots[away:], index[slots[:-away]])
+            np.add.at(sums, slots[:-away], index[slots[away:]])
+    for word in ("quokka", "zebra", "three", "good"):
+        slot = quality.token_slots([word])[0]
+        expected = sums[slot] / np.linalg.norm(sums[slot]) + index[slot] / np.sqrt(quality.NONZERO)
+        assert np.allclose(model.token_vectors([word])[0], expected, atol=1e-5)
+
+
 def test_toxicity_of_unseen_documents(spark, sf_dir, documents, odd):
     labels = read_table(spark, sf_dir, "labels")
     model = toxicity.fit_on(documents, labels.where("doc_id % 4 != 0"))
