@@ -25,11 +25,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagelens.llm.components import connected_components
-from engagelens.llm.texts import read_table, text_hash, word_runs
+from engagelens.llm.texts import read_table, text_hash, unused_name, word_runs
 from engagelens.session import materialize
 
 BITS = 64
@@ -201,6 +201,16 @@ def fingerprint_links(fingerprints: DataFrame, budget: int = BIT_BUDGET) -> Data
             .mapInArrow(walk, "u long, v long"))
 
 
+def _with_smallest(prints: DataFrame, value: Column, name: str, budget: int) -> DataFrame:
+    """``prints`` with the smallest ``value`` of each row's near-duplicate group in ``name``."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(value).alias("first")), "distinct")
+    linked = connected_components(fingerprint_links(distinct.select("fingerprint"), budget))
+    rooted = (distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+              .withColumn("component", F.coalesce("component", "fingerprint")))
+    named = rooted.groupBy("component").agg(F.min("first").alias(name))
+    return prints.join(rooted.join(named, "component").select("fingerprint", name), "fingerprint")
+
+
 def near_duplicate_groups(documents: DataFrame, budget: int = BIT_BUDGET, width: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id`` of every row of ``documents``.
 
@@ -209,26 +219,23 @@ def near_duplicate_groups(documents: DataFrame, budget: int = BIT_BUDGET, width:
     """
     prints = materialize(with_fingerprint(documents.select("doc_id", "text"), width=width)
                          .select("doc_id", text_hash(F.col("text")).alias("text_hash"), "fingerprint"), "fingerprints")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
-    linked = connected_components(fingerprint_links(distinct.select("fingerprint"), budget))
-    rooted = (distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("component", F.coalesce("component", "fingerprint")))
-    named = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = rooted.join(named, "component").select("fingerprint", "component_id")
-    return prints.join(by_print, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    return (_with_smallest(prints, F.col("doc_id"), "component_id", budget)
+            .select("doc_id", "text_hash", "fingerprint", "component_id"))
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that stand for their near-duplicate group, with all their columns.
+    """One row of ``documents`` for each near-duplicate group, with all its columns.
 
-    That is the document with the smallest ``doc_id``.  Rows that repeat both its id and its
-    text stay with it; a group in which no row has an id stays whole.
+    That is a row with the smallest ``doc_id``; rows without an id come last.  The input is
+    stored with a number for each row, which tells rows apart that share an id or have none.
     """
-    copies = (near_duplicate_groups(documents).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .select(F.col("doc_id").alias("_copy_id"), F.col("text_hash").alias("_copy_text")).distinct())
-    same = (documents["doc_id"].eqNullSafe(copies["_copy_id"])
-            & (text_hash(documents["text"]) == copies["_copy_text"]))
-    return documents.join(copies, same, "left_anti")
+    key = unused_name(documents, "_row_number")
+    stored = materialize(documents.withColumn(key, F.monotonically_increasing_id()), "numbered")
+    prints = materialize(with_fingerprint(stored.select("doc_id", "text", F.col(key).alias("row")))
+                         .select("doc_id", "row", "fingerprint"), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    copies = _with_smallest(prints, place, "kept", BIT_BUDGET).where(F.col("row") != F.col("kept.row"))
+    return stored.join(copies.select(F.col("row").alias(key)), key, "left_anti").drop(key)
 
 
 def near_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:

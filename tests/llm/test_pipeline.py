@@ -23,14 +23,15 @@ def _rows(texts):
 
 
 def test_one_document_of_each_group_stays(spark):
-    first, other = _prose(1, "aa"), _prose(2, "aa")
+    first, other, near = _prose(1, "aa"), _prose(2, "aa"), _prose(4, "aa")
     rows = [(5, first, None), (3, first, None), (3, first, None), (5, other, None), (None, first, None),
-            (7, None, None), (8, "", None), (None, _prose(3, "aa"), None)]
+            (7, None, None), (8, "", None), (None, _prose(3, "aa"), None), (None, _prose(3, "aa"), None),
+            (9, near, None), (9, near + " ", None), (9, near.upper(), None)]
     docs = spark.createDataFrame(_rows(rows), DOCUMENTS)
     kept = simhash.without_copies(docs)
     assert kept.columns == docs.columns
-    found = sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str)
-    assert found == sorted([(3, first), (3, first), (5, other), (7, None), (None, _prose(3, "aa"))], key=str)
+    found = sorted(((r["doc_id"], (r["text"] or "").strip().lower()) for r in kept.collect()), key=str)
+    assert found == sorted([(3, first), (5, other), (7, ""), (9, near), (None, _prose(3, "aa"))], key=str)
 
 
 @pytest.fixture(scope="module")
