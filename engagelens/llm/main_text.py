@@ -2,10 +2,12 @@
 
 The standard library's streaming parser turns a page into lines, one for each block
 element.  Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments are left out by element, role and class.  Of what remains, each line has a
-text-to-tag ratio; a region's ratios are smoothed with a Gaussian and a threshold splits them
-into content and other lines.  A region (an article, or a section or division outside one) is
-kept whole if its ratios reach the threshold, so its short lines and headings stay.
+reader comments are left out by element, role and class; a role or class around an article does not
+remove it.  Of what remains, each line has a text-to-tag ratio; a region's ratios are smoothed
+with a Gaussian and compared with a threshold.  A region (an article, or a section or division
+outside one) is left out only if its ratios stay below the threshold and it is mostly links, so
+headings and short texts stay.  On a page with articles, only they and headings right before
+them count.
 
 A null or empty page, and a page without text, has the empty text.
 """
@@ -13,6 +15,8 @@ A null or empty page, and a page without text, has the empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,12 +31,16 @@ LEFT_OUT = frozenset("""
     aside button canvas datalist dialog footer form head iframe menu nav noscript object script select
     style svg template textarea title
 """.split())
-# Words in class, id or role that mark such parts.
+# Names in class, id or role that mark such parts, alone or joined with each other and with PLAIN words.
 MARKS = frozenset("""
     ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo
     related respond search share sharing sidebar social sponsored subscribe toolbar widget
 """.split())
+PLAIN = frozenset("""
+    area bar block body box button buttons container form icons inner item items links list main menu page posts
+    primary secondary section site slot wrap wrapper
+""".split())
 BLOCKS = frozenset("""
     address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4
     h5 h6 header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul
@@ -40,27 +48,39 @@ BLOCKS = frozenset("""
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 REGIONS = frozenset("body div section td".split())
 ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BY_NAME, BY_ELEMENT = 1, 2  # why an element is left out
 SIGMA = 1.0
 
 
+@lru_cache(10_000)
+def is_mark(name: str) -> bool:
+    """``cookie-notice`` and ``nav-bar`` mark a part to leave out; ``has-sidebar`` does not."""
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return bool(words & MARKS) and words <= MARKS | PLAIN
+
+
 class PageLines(HTMLParser):
-    """Collects lines as ``(text, tags, region, inside an article)``."""
+    """Collects lines as ``(text, tags, region, inside an article, is a heading, linked characters)``."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # element, left out, region, article
+        self.lines: list[tuple[str, int, int, bool, bool, int]] = []
+        self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]  # element, left out, region, article
         self.text: list[str] = []
         self.tags = 0
         self.regions = 0
+        self.in_link = False
+        self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, _, region, article = self.open[-1]
-            self.lines.append((text, self.tags, region, article))
+            tag, _, region, article = self.open[-1]
+            self.lines.append((text, self.tags, region, article, tag in HEADINGS, self.linked))
             self.tags = 0
         self.text = []
+        self.in_link, self.linked = False, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -71,22 +91,28 @@ class PageLines(HTMLParser):
                     self.open.pop()
         elif tag == "br":
             self.text.append(" ")
+        elif tag == "a":
+            self.in_link = True
         if tag in VOID:
             return
         _, out, region, article = self.open[-1]
-        marked = tag in LEFT_OUT or tag == "header" and not article
+        if out == BY_NAME and tag in ARTICLES and not article:
+            out = 0
+        marked = BY_ELEMENT * (tag in LEFT_OUT or tag == "header" and not article)
         if attrs and not marked and tag not in ("html", "body"):
-            marked = any(MARKS.intersection(re.split(r"[^a-z]+", value.lower()))
-                         for name, value in attrs if value and name in ("class", "id", "role"))
+            marked = BY_NAME * any(is_mark(word) for name, value in attrs if value and name in ("class", "id", "role")
+                                   for word in value.lower().split())
         if tag not in BLOCKS and not marked:
             return
         if not article and (tag in ARTICLES or tag in REGIONS):
             self.regions += 1
             region = self.regions
-        self.open.append((tag, out or marked, region, article or tag in ARTICLES))
+        self.open.append((tag, max(out, marked), region, article or tag in ARTICLES and not marked))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        if tag == "a":
+            self.in_link = False
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] == tag:
                 self.end_line()
@@ -96,6 +122,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
             self.text.append(data)
+            if self.in_link:
+                self.linked += len(data.strip())
 
 
 def smooth(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -113,17 +141,25 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_line()
     lines = page.lines
-    if any(article for *_, article in lines):
-        lines = [line for line in lines if line[3]]
+    if any(line[3] for line in lines):
+        kept, beside = [], False
+        for line in reversed(lines):
+            beside = line[3] or line[4] and beside
+            if beside:
+                kept.append(line)
+        lines = kept[::-1]
     if not lines:
         return ""
-    regions = np.array([region for _, _, region, _ in lines])
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
+    regions = np.array([line[2] for line in lines])
+    ratios = np.array([len(line[0]) / max(1, line[1]) for line in lines])
     for region in set(regions.tolist()):  # a list of links next to an article gains nothing from it
         ratios[regions == region] = smooth(ratios[regions == region])
     threshold = min(ratios.std(), ratios.max())
     content = set(regions[ratios >= threshold].tolist())
-    return "\n".join(text for text, _, region, _ in lines if region in content)
+    unlinked: Counter[int] = Counter()
+    for text, _, region, _, heading, linked in lines:
+        unlinked[region] += len(text) if heading else len(text) - 2 * linked
+    return "\n".join(line[0] for line in lines if line[2] in content or unlinked[line[2]] >= 0)
 
 
 def extract(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -133,6 +133,20 @@ def test_main_text_leaves_the_page_around_it_out():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p> </p>") == ""
 
 
+def test_main_text_keeps_wrapped_articles_headlines_and_short_parts():
+    long = ("long text " * 30).strip()
+    for name in ("site has-sidebar", "no-sidebar", "social"):
+        page = f"<div class='{name}'><a>Menu</a><article><p>{long}</p></article></div>"
+        assert main_text.main_text(page) == long
+    assert main_text.main_text(f"<div class='no-sidebar'><p>{long}</p></div>") == long
+    links = "<div><a>One</a> <a>Two</a></div>"
+    assert main_text.main_text(f"{links}<div><h1>Head</h1></div><div><p>{long}</p></div>") == f"Head\n{long}"
+    assert main_text.main_text(f"{links}<div><h1>Head</h1></div><article>{long}</article>") == f"Head\n{long}"
+    assert main_text.main_text(f"<article>{long}</article><article><p><b>Brief.</b></p></article>") == f"{long}\nBrief."
+    comments = "<div class='comments'><article>Reader says</article></div>"
+    assert main_text.main_text(f"<main><p>{long}</p>{comments}</main>") == long
+
+
 def test_archives_keep_every_page(spark, tmp_path):
     html = ["<p>a</p>", "<p>b</p>", "<p>a</p>", None, "", "é\r\n\r\nWARC/1.1\r\n"]
     rows = [(i, f"http://x/{i}\r\nInjected: 1" if i else None, h) for i, h in enumerate(html)]
