@@ -37,6 +37,19 @@ def text_hash(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns of their group, where ``groups`` has one row for each ``key``.
+
+    ``size`` is the number of rows in each group.  Groups with over a thousandth of all rows, fewer
+    than a thousand, are broadcast, so that their rows need not meet in one task.  Both inputs are
+    read twice and should be stored tables.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    hot = F.broadcast(groups.where(F.col(size) * 1000 > total))
+    rest = rows.join(hot.select(key), key, "left_anti").join(groups.where(F.col(size) * 1000 <= total), key)
+    return rows.join(hot, key).unionByName(rest)
+
+
 def word_runs(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
     """The ASCII-space separated words of ``data``, in lists of about ``size`` bytes.
 
