@@ -56,13 +56,13 @@ EPOCH_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 def table_exists(spark: SparkSession, raw_dir: str, name: str) -> bool:
     """Whether the raw table can be read (an empty table still exists)."""
-    from engagelens.sources.raw import current_path, path_exists, raw_path
+    from engagelens.sources.raw import current_paths, path_exists, raw_path
 
     path = raw_path(raw_dir, name)
     if not path_exists(spark, path):
         return False
     try:
-        spark.read.parquet(current_path(spark, path)).schema
+        spark.read.parquet(*current_paths(spark, path)).schema
     except Exception:
         return False
     return True

@@ -1,162 +1,171 @@
-"""Incremental upserts into stored tables keyed by id.
-
-A keyed table is stored as Parquet partitioned by a hash bucket of its key
-(``_bucket``).  A merge reads only the buckets the new rows touch, picks
-one winner per key among stored and new rows, and publishes those buckets as a
-new version; of every bucket, readers take the newest copy.  A merge that stops
-midway leaves the table as it was.  Keys are never deleted; re-applying the
-same batch yields the same rows, so a retried merge is harmless.  Each stored
-row keeps the ``_load_id`` of the load it came from, which ranks a later load
-above an earlier one.
-
-Comments are merged into the comment mart that reports read.  A build stores that mart
-as a whole; the next merge first deals it into buckets.
+"""Bring the stored raw tables and marts up to date with a later load.
+
+A later load is appended to the raw tables, and only the content it touches is computed again:
+posts and media with a new row or new insights, and content that gained, lost or re-scored a comment.
+Stored rows that turn out different are replaced by small change versions (see
+``engagelens.sources.warehouse``), so a load writes in proportion to its own size.
+
+The winning row of a key is the one that staging chooses over all loads: a row of a later load beats
+any earlier one, and for comments the latest comment time comes first (NULL earliest).  Keys are never
+deleted.  Applying the last load again changes nothing, also after a stop midway: changes are computed
+against the stored comments, which are written last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from engagelens.functions import parse_epoch_timestamp
-from engagelens.operators import greatest_per_key
-from engagelens.plans import staging
-from engagelens.schemas import LOAD_ID, MEASURE_TYPE, STG_COMMENTS, STG_TIKTOK_POSTS
-from engagelens.sources.raw import child_names
-from engagelens.sources.warehouse import IncompleteTableError, Warehouse
-
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-COMMENT_ROWS = ("platform string, content_id string, comment_id string, comment_timestamp timestamp, "
-                f"sentiment string, confidence_sentiment {MEASURE_TYPE}")
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def publish_buckets(warehouse: Warehouse, bucketed: DataFrame, name: str, kind: str) -> None:
-    """Publish new copies of all buckets (kind 'full') or of some ('part')."""
-    bucketed.repartition(BUCKET).write.partitionBy(BUCKET).parquet(warehouse.new_version("marts", name, kind))
-
-
-def write_keyed(warehouse: Warehouse, df: DataFrame, name: str, keys: Sequence[str],
-                buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create or fully replace a keyed table."""
-    publish_buckets(warehouse, df.withColumn(BUCKET, bucket_of(keys, buckets)), name, "full")
-
-
-def _stored_buckets(spark: SparkSession, version: str) -> list[str]:
-    return [name for name in child_names(spark, version) if name.startswith(f"{BUCKET}=")]
-
-
-def _deal_into_buckets(warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str], buckets: int) -> None:
-    """Store a table that was written as a whole anew by bucket; columns it lacks become NULL."""
-    newest = warehouse.versions("marts", name)[-1:]
-    if newest and newest[0].endswith("-full") and not _stored_buckets(warehouse.spark, newest[0]):
-        write_keyed(warehouse, read_keyed(warehouse, name, schema).drop(BUCKET), name, keys, buckets)
-
-
-def read_keyed(warehouse: Warehouse, name: str, schema: StructType | str) -> DataFrame:
-    """The newest copy of every bucket since the last full version.
-
-    ``schema`` describes the rows, so that a table without any can be read too.  Rows
-    of a table that was written as a whole have no bucket.
+from engagelens.plans import intermediate, marts, staging
+from engagelens.plans.models import Models
+from engagelens.plans.refresh import COMMENT_MART, SENTIMENT_MART, store_marts
+from engagelens.schemas import MODEL_KEYS, RAW_TABLES, STG_COMMENTS
+from engagelens.session import materialize
+from engagelens.sources.load import add_lineage, latest_load_id
+from engagelens.sources.warehouse import Warehouse, overlay
+
+CONTENT = ["platform", "content_id"]
+CONTENT_MART = "mart_content_performance"
+# Staged content that is kept as stored copies, with the raw table of each.
+STAGED_CONTENT = {"stg_instagram_media": "instagram_media", "stg_instagram_insights": "instagram_media_insights",
+                  "stg_tiktok_posts": "tiktok_posts"}
+NOT_NEWER = "a load must be newer than those stored, or the last one again"
+
+
+def first_load(warehouse: Warehouse, exports: Mapping[str, DataFrame], load_id: str) -> None:
+    """Store the five raw tables of a first load and build the marts from them."""
+    for name in RAW_TABLES:
+        warehouse.write_table(add_lineage(exports[name], load_id), "raw", name)
+    store_marts(Models({n: warehouse.read_table("raw", n) for n in RAW_TABLES}), warehouse)
+
+
+def append_raw(warehouse: Warehouse, exports: Mapping[str, DataFrame], load_id: str) -> None:
+    """Add a later load to the stored raw tables, unless it is there already."""
+    for name, rows in exports.items():
+        last = latest_load_id(warehouse.spark, warehouse, name) or ""
+        if load_id < last:
+            raise ValueError(f"{name}: load {load_id} comes before {last}; {NOT_NEWER}")
+        if load_id > last:
+            warehouse.add_rows(add_lineage(rows, load_id), "raw", name)
+
+
+def staged_copy(warehouse: Warehouse, name: str) -> DataFrame:
+    """The stored copy of a staged model, built from the raw table if that was replaced since."""
+    if warehouse.last_full("staging", name) < warehouse.last_full("raw", STAGED_CONTENT[name]):
+        raw = warehouse.read_table("raw", STAGED_CONTENT[name])
+        return warehouse.write_table(getattr(staging, name)(raw), "staging", name)
+    return warehouse.read_table("staging", name)
+
+
+def replacing_comments(stored: DataFrame, arrived: DataFrame, rank: list[str]) -> DataFrame:
+    """The ``arrived`` comments that are new or replace their stored version, which is given in ``_old``.
+
+    ``arrived`` has one row for each comment.  It replaces one whose ``rank`` is not greater (NULL lowest).
     """
-    spark = warehouse.spark
-    found = warehouse.versions("marts", name)
-    if not found:
-        raise IncompleteTableError(f"marts.{name} is missing or incomplete")
-    empty = spark.createDataFrame([], schema)
-    table = empty.withColumn(BUCKET, F.lit(None).cast("int"))
-    seen: set[str] = set()
-    for version in reversed(found):
-        stored = _stored_buckets(spark, version)
-        if not stored and not seen and version.endswith("-full"):
-            return spark.read.schema(empty.schema).parquet(version).withColumn(BUCKET, F.lit(None).cast("int"))
-        own = [b for b in stored if b not in seen]
-        seen.update(own)
-        if own:
-            rows = spark.read.schema(table.schema).option("basePath", version).parquet(*[f"{version}/{b}" for b in own])
-            table = table.unionByName(rows)
-        if version.endswith("-full"):
-            break
-    return table
-
-
-def merge_keyed(spark: SparkSession, warehouse: Warehouse, name: str, updates: DataFrame,
-                keys: Sequence[str], order: Sequence[Column], buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Upsert ``updates`` into a keyed table: per key the greatest row under ``order`` wins.
-
-    Rows equal under ``order`` are ranked by their columns from left to right.
-    Only the buckets holding an updated key are read and written anew; their
-    numbers are returned.
+    keys = list(MODEL_KEYS[COMMENT_MART])
+    old = stored.join(arrived.select(*keys), keys, "left_semi").select(*keys, F.struct(*arrived.columns).alias("_old"))
+    new = F.struct(*arrived.columns)
+    wins = F.struct(*rank) >= F.struct(*[F.col(f"_old.{c}").alias(c) for c in rank])
+    return arrived.join(old, keys, "left").where(
+        F.col("_old").isNull() | (wins & ~new.eqNullSafe(F.col("_old")))).select(*arrived.columns, "_old")
+
+
+def _different(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` that ``stored`` lacks or holds with other values; ``_is_new`` tells which."""
+    old = stored.join(rows.select(*CONTENT), CONTENT, "left_semi").select(*CONTENT, F.struct(*rows.columns).alias("_old"))
+    return rows.join(old, CONTENT, "left").where(~F.struct(*rows.columns).eqNullSafe(F.col("_old"))).select(
+        *rows.columns, F.col("_old").isNull().alias("_is_new"))
+
+
+def _changed_content(warehouse: Warehouse, exports: Mapping[str, DataFrame], load_id: str) -> DataFrame:
+    """The content mart's rows of all posts and media that have a row in ``exports``; updates the staged copies."""
+    now = {}
+    for name, raw_name in STAGED_CONTENT.items():
+        now[name] = staged_copy(warehouse, name)
+        if raw_name in exports:
+            rows = materialize(getattr(staging, name)(exports[raw_name]), name)
+            if not warehouse.has_label("staging", name, load_id):
+                warehouse.change_rows(rows, "staging", name, load_id)
+            now[name] = overlay(now[name], rows, MODEL_KEYS[name])
+            now[f"{name}:touched"] = rows.select("content_id")
+    media, insights, posts = (now.get(f"{name}:touched", now[name].select("content_id").limit(0)) for name in STAGED_CONTENT)
+    touched = media.union(insights).distinct()
+    instagram = intermediate.int_instagram_metrics(
+        now["stg_instagram_media"].join(touched, "content_id", "left_semi"),
+        now["stg_instagram_insights"].join(touched, "content_id", "left_semi"))
+    tiktok = intermediate.int_tiktok_metrics(now["stg_tiktok_posts"].join(posts, "content_id", "left_semi"))
+    return marts.mart_content_performance(intermediate.int_content_unified(instagram, tiktok))
+
+
+def apply_load(warehouse: Warehouse, exports: Mapping[str, DataFrame], load_id: str) -> DataFrame:
+    """Append a later load of some or all exports and update the three marts.
+
+    Returns ``platform``, ``content_id`` and ``change`` ('new' or 'changed') of the content whose row in
+    the content or sentiment mart is not what it was.
     """
-    tagged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return []
-    _deal_into_buckets(warehouse, name, updates.schema, keys, buckets)
-    stored = read_keyed(warehouse, name, updates.schema).where(F.col(BUCKET).isin(touched))
-    columns = [c for c in updates.columns]
-    both = stored.select(*columns, BUCKET).unionByName(tagged.select(*columns, BUCKET))
-    key = F.struct(*[F.col(k) for k in keys])
-    winners = greatest_per_key(both, key, "__merge_key", list(order), columns + [BUCKET]).drop("__merge_key")
-    publish_buckets(warehouse, winners, name, "full" if len(touched) == buckets else "part")
-    return touched
-
+    append_raw(warehouse, exports, load_id)
+    performance, comments, sentiment = (warehouse.read_table("marts", n) for n in (CONTENT_MART, COMMENT_MART, SENTIMENT_MART))
 
-def _staged_comments_with_load(raw: DataFrame, platform: str) -> DataFrame:
-    """Staged comments plus the winning row's load id (for later merges)."""
-    return staging.stg_comments(raw, platform, keep_load_id=True)
+    content = materialize(_changed_content(warehouse, exports, load_id), "touched-content")
+    arrived = [staging.stg_comments(exports[f"{p}_comments"], p) for p in ("instagram", "tiktok") if f"{p}_comments" in exports]
+    staged = arrived[0].unionByName(arrived[-1]) if len(arrived) > 1 else arrived[0] if arrived else comments.limit(0)
+    replacing = materialize(replacing_comments(comments, staged, ["comment_timestamp"]), "replacing-comments")
 
+    touched = (content.select(*CONTENT).union(replacing.select(*CONTENT))
+               .union(replacing.where("_old IS NOT NULL").select("_old.platform", "_old.content_id")).distinct())
+    comments_now = overlay(comments, replacing.drop("_old"), MODEL_KEYS[COMMENT_MART]).join(touched, CONTENT, "left_semi")
+    performance_now = overlay(performance, content, CONTENT).join(touched, CONTENT, "left_semi")
+    changed_content = materialize(_different(content, performance), "changed-content")
+    changed_sentiment = materialize(
+        _different(marts.mart_content_with_sentiment(performance_now, comments_now), sentiment), "changed-sentiment")
+    changes = materialize(
+        changed_content.select(*CONTENT, "_is_new").union(changed_sentiment.select(*CONTENT, "_is_new"))
+        .groupBy(*CONTENT).agg(F.when(F.bool_or("_is_new"), "new").otherwise("changed").alias("change")), "content-changes")
 
-COMMENT_MART = "mart_comment_sentiment"
-POSTS_TABLE = "stg_tiktok_posts_incremental"
+    if not (changes.isEmpty() and replacing.isEmpty()):
+        warehouse.change_rows(changed_sentiment.drop("_is_new"), "marts", SENTIMENT_MART, load_id)
+        warehouse.change_rows(changed_content.drop("_is_new"), "marts", CONTENT_MART, load_id)
+        warehouse.change_rows(replacing.drop("_old"), "marts", COMMENT_MART, load_id)
+    return changes
 
 
-def comment_mart(warehouse: Warehouse) -> DataFrame:
-    """The stored comment mart with everything merged into it."""
-    return read_keyed(warehouse, COMMENT_MART, COMMENT_ROWS).select(*STG_COMMENTS)
+def refreshed_content(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Engagement and comment counts of all content in the marts, with what a load changed."""
+    performance = warehouse.read_table("marts", CONTENT_MART).select(*CONTENT, "engagement_total", "engagement_rate")
+    sentiment = warehouse.read_table("marts", SENTIMENT_MART).select(*CONTENT, "total_comments_with_sentiment", "negative_comments")
+    return performance.join(sentiment, CONTENT).join(changes, CONTENT, "left").fillna("unchanged", ["change"])
 
 
-def load_comment_mart(spark: SparkSession, warehouse: Warehouse, instagram: DataFrame,
-                      tiktok: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Build the keyed comment mart from a first load of both raw comment tables."""
-    staged = _staged_comments_with_load(instagram, "instagram").unionByName(
-        _staged_comments_with_load(tiktok, "tiktok"))
-    write_keyed(warehouse, staged, COMMENT_MART, ["platform", "comment_id"], buckets)
+def _staged_comments(instagram: DataFrame, tiktok: DataFrame) -> DataFrame:
+    return staging.stg_comments(instagram, "instagram").unionByName(staging.stg_comments(tiktok, "tiktok"))
 
 
-def upsert_comments(spark: SparkSession, warehouse: Warehouse, instagram: DataFrame,
-                    tiktok: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge a later comment load; per comment the latest time, then the later load wins."""
-    updates = _staged_comments_with_load(instagram, "instagram").unionByName(
-        _staged_comments_with_load(tiktok, "tiktok"))
-    ts = F.col("comment_timestamp")
-    merge_keyed(spark, warehouse, COMMENT_MART, updates, ["platform", "comment_id"],
-                [ts, F.col(LOAD_ID)], buckets)
-    return comment_mart(warehouse)
+def load_comment_mart(warehouse: Warehouse, instagram: DataFrame, tiktok: DataFrame) -> None:
+    """Build the comment mart from a first load of both raw comment tables."""
+    warehouse.write_table(_staged_comments(instagram, tiktok), "marts", COMMENT_MART)
 
 
-def _staged_posts_with_load(raw: DataFrame) -> DataFrame:
-    return staging.stg_tiktok_posts(raw, keep_load_id=True)
+def upsert_comments(warehouse: Warehouse, instagram: DataFrame, tiktok: DataFrame) -> DataFrame:
+    """Merge a later comment load into the comment mart; per comment the latest time, then the later load wins."""
+    stored = warehouse.read_table("marts", COMMENT_MART).select(*STG_COMMENTS)
+    replacing = materialize(replacing_comments(stored, _staged_comments(instagram, tiktok), ["comment_timestamp"]), "comments")
+    if not replacing.isEmpty():
+        warehouse.change_rows(replacing.drop("_old"), "marts", COMMENT_MART)
+    return warehouse.read_table("marts", COMMENT_MART).select(*STG_COMMENTS)
 
 
-def load_posts(spark: SparkSession, warehouse: Warehouse, raw: DataFrame,
-               buckets: int = DEFAULT_BUCKETS) -> None:
-    write_keyed(warehouse, _staged_posts_with_load(raw), POSTS_TABLE, ["content_id"], buckets)
+def load_posts(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Store the staged posts of a first load."""
+    warehouse.write_table(staging.stg_tiktok_posts(raw), "staging", "stg_tiktok_posts")
 
 
-def upsert_posts(spark: SparkSession, warehouse: Warehouse, raw: DataFrame,
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge a later TikTok post load by content id; the later load wins."""
-    updates = _staged_posts_with_load(raw)
-    merge_keyed(spark, warehouse, POSTS_TABLE, updates, ["content_id"], [F.col(LOAD_ID)], buckets)
-    return read_keyed(warehouse, POSTS_TABLE, updates.schema).select(*STG_TIKTOK_POSTS)
+def upsert_posts(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Merge a later TikTok post load into the stored staged posts; the later load wins."""
+    warehouse.change_rows(staging.stg_tiktok_posts(raw), "staging", "stg_tiktok_posts")
+    return warehouse.read_table("staging", "stg_tiktok_posts")
 
 
 def epoch_before(create_time: Column, seconds: int) -> Column:

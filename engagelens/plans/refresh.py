@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from engagelens.plans import incremental, quality
+from engagelens.plans import quality
 from engagelens.plans.models import MART_MODELS, MODEL_LAYERS, Models
 from engagelens.plans.reports import REPORTS, run_report
 from engagelens.schemas import RAW_TABLES
@@ -26,6 +26,7 @@ from engagelens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+COMMENT_MART = "mart_comment_sentiment"
 SENTIMENT_MART = "mart_content_with_sentiment"
 Progress = Callable[[str, str], None]
 
@@ -98,41 +99,16 @@ def build_models(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Ware
     return spark.createDataFrame(rows, "layer string, model string, row_count long"), counted
 
 
-def materialize_layers(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Store raw and mart tables, register staging and intermediate views.
-
-    Returns (layer, name, materialization, row_count) for every object.
-    """
-    rows = []
-    for name in RAW_TABLES:
-        stored = warehouse.write_table(raw[name], "raw", name)
-        rows.append(("raw", name, "table", stored.count()))
-    stored_raw = {n: warehouse.read_table("raw", n) for n in RAW_TABLES}
-    models = Models(stored_raw)
-    marts = store_marts(models, warehouse)
-    published = Models(stored_raw, stored_marts=marts)
-    for layer, name in MODEL_LAYERS:
-        if layer == "marts":
-            rows.append((layer, name, "table", warehouse.table(layer, name).count()))
-        else:
-            warehouse.register_view(published.get(name), layer, name)
-            rows.append((layer, name, "view", warehouse.table(layer, name).count()))
-    return spark.createDataFrame(
-        rows, "layer string, name string, materialization string, row_count long")
-
-
-def stored_mart(warehouse: Warehouse, name: str) -> DataFrame:
-    return incremental.comment_mart(warehouse) if name == incremental.COMMENT_MART else warehouse.read_table("marts", name)
-
-
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The stored marts for ``Models``.
 
-    When comments were merged after the last build, the sentiment mart is left out, so
-    that it is counted anew from the other two.
+    When comments were merged on their own after the last build or load, the sentiment mart is
+    left out, so that it is counted anew from the other two.
     """
-    found = {n: stored_mart(warehouse, n) for n in MART_MODELS}
-    if warehouse.last_version("marts", incremental.COMMENT_MART) > warehouse.last_version("marts", SENTIMENT_MART):
+    found = {n: warehouse.read_table("marts", n) for n in MART_MODELS}
+    merged = warehouse.last_version("marts", COMMENT_MART)
+    if merged > warehouse.last_version("marts", SENTIMENT_MART) and not warehouse.has_label(
+            "marts", SENTIMENT_MART, merged.rsplit("-", 2)[1]):
         del found[SENTIMENT_MART]
     return found
 
@@ -199,7 +175,7 @@ def full_refresh(spark: SparkSession, csv_dir: str, warehouse: Warehouse, retrie
 def stored_objects(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """(layer, name, row_count) of every stored raw table and mart."""
     rows = [("raw", n, warehouse.read_table("raw", n).count()) for n in RAW_TABLES]
-    rows += [("marts", n, stored_mart(warehouse, n).count()) for n in MART_MODELS]
+    rows += [("marts", n, warehouse.read_table("marts", n).count()) for n in MART_MODELS]
     return spark.createDataFrame(rows, "layer string, name string, row_count long")
 
 
@@ -221,11 +197,6 @@ def build_models_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return build_models(spark, read_all_raw(spark, raw_dir), wh)[0]
 
 
-def materialize_layers_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = _warehouse(spark)
-    return materialize_layers(spark, read_all_raw(spark, raw_dir), wh)
-
-
 def report_preview_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the marts built from ``raw_dir``, then summarise each report over them."""
     wh = _warehouse(spark)

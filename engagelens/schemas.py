@@ -34,6 +34,16 @@ RAW_KEYS = {
     "tiktok_comments": "comment_id",
 }
 
+# Key columns of the models that later loads change row by row.
+MODEL_KEYS = {
+    "stg_instagram_media": ("content_id",),
+    "stg_instagram_insights": ("content_id",),
+    "stg_tiktok_posts": ("content_id",),
+    "mart_content_performance": ("platform", "content_id"),
+    "mart_comment_sentiment": ("platform", "comment_id"),
+    "mart_content_with_sentiment": ("platform", "content_id"),
+}
+
 LOAD_ID = "_load_id"
 ROW_ID = "_row_id"
 LINEAGE_COLUMNS = (LOAD_ID, ROW_ID)

@@ -1,7 +1,7 @@
 """Access to raw export tables stored as Parquet, one ``<name>.parquet`` per table.
 
 A table is a Parquet file or folder, or a folder of versions written by the
-warehouse, of which the newest committed one counts.
+warehouse, of which the newest full one and all later ones count.
 """
 
 from __future__ import annotations
@@ -43,14 +43,16 @@ def versions(spark: SparkSession, table: str) -> list[str]:
     return [path for path in found if path_exists(spark, f"{path}/_SUCCESS")]
 
 
-def current_path(spark: SparkSession, table: str) -> str:
-    """The newest committed version, or the table itself if it has no versions."""
-    return (versions(spark, table) or [table])[-1]
+def current_paths(spark: SparkSession, table: str) -> list[str]:
+    """The newest full version and what was added since, or the table itself if it has no versions."""
+    found = versions(spark, table)
+    full = max((i for i, path in enumerate(found) if path.endswith("-full")), default=0)
+    return found[full:] or [table]
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One raw table, every column text, in export column order."""
-    return spark.read.parquet(current_path(spark, raw_path(raw_dir, name)))
+    return spark.read.parquet(*current_paths(spark, raw_path(raw_dir, name)))
 
 
 def read_all_raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:

@@ -4,25 +4,31 @@ Both raw comment tables are read as file streams.  Each micro-batch is merged
 into the comment mart by (platform, comment id), which keeps each comment's
 winning version as staging chooses it: latest comment time (NULL earliest),
 then the greatest raw row.  An older version arriving late changes nothing, and
-no watermark is used, so no lateness limit drops rows.
+no watermark is used, so no lateness limit drops rows.  A batch writes only the
+comments that are new or replaced.
 
-Sentiment counts and hourly volumes are kept per bucket of that table.  After a
-merge only the touched buckets are counted again (all of them at first, or when the
-mart was built anew since), and readers add the buckets up.  A comment that changes its label or post leaves its old count that way.
+Sentiment counts and hourly volumes are kept as sums of small tables: each batch
+adds its new comments and withdraws the versions they replace.  When the mart was
+written anew since, they are counted again from it.
 
-A batch that is replayed after a failure merges the same rows and recounts the
-same buckets, so it leaves the same tables.  The checkpoint folder holds only
-the progress over the input files.
+A batch that is replayed after a failure finds its counts by the batch's label and the
+mart's rows by their values, so it leaves the same tables.  The checkpoint folder holds
+only the progress over the input files.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagelens.functions import clean_text, lower_clean, parse_decimal, parse_text_timestamp
-from engagelens.plans import incremental
-from engagelens.schemas import NEGATIVE, NEUTRAL, POSITIVE
+from engagelens.operators import greatest_per_key
+from engagelens.plans.incremental import replacing_comments
+from engagelens.plans.refresh import COMMENT_MART
+from engagelens.schemas import NEGATIVE, NEUTRAL, POSITIVE, STG_COMMENTS
+from engagelens.session import materialize
 from engagelens.sources.warehouse import Warehouse
 
 RAW_COMMENT_COLUMNS = (
@@ -30,8 +36,7 @@ RAW_COMMENT_COLUMNS = (
     "confidence_sentiment",
 )
 RAW_COMMENT_SCHEMA = ", ".join(f"{c} string" for c in RAW_COMMENT_COLUMNS)
-COUNT_ROWS = "platform string, content_id string, total long, positive long, neutral long, negative long"
-HOURLY_ROWS = "platform string, hour_start timestamp, comments long, negative long"
+RAW = "_raw"
 
 STREAM_COUNTS = "stream_sentiment_counts"
 STREAM_HOURLY = "stream_hourly_comment_volume"
@@ -52,7 +57,7 @@ def comment_versions(raw: DataFrame) -> DataFrame:
     The raw row comes first, so that it ranks versions of the same time.
     """
     return raw.select(
-        F.struct(*RAW_COMMENT_COLUMNS).alias("_raw"), "platform",
+        F.struct(*RAW_COMMENT_COLUMNS).alias(RAW), "platform",
         clean_text("post_id").alias("content_id"),
         clean_text("comment_id").alias("comment_id"),
         parse_text_timestamp("comment_timestamp").alias("comment_timestamp"),
@@ -62,49 +67,55 @@ def comment_versions(raw: DataFrame) -> DataFrame:
 
 
 def _with_label(label: str) -> Column:
-    return F.count_if(F.col("sentiment") == label)
+    return F.sum(F.when(F.col("sentiment") == label, F.col("times")).otherwise(0))
 
 
 def sentiment_counts(comments: DataFrame) -> DataFrame:
-    """Comments per bucket and content, by label."""
-    return comments.groupBy(incremental.BUCKET, "platform", "content_id").agg(
-        F.count(F.lit(1)).alias("total"), _with_label(POSITIVE).alias("positive"),
+    """Comments per content, by label; each row counts ``times``."""
+    return comments.groupBy("platform", "content_id").agg(
+        F.sum("times").alias("total"), _with_label(POSITIVE).alias("positive"),
         _with_label(NEUTRAL).alias("neutral"), _with_label(NEGATIVE).alias("negative"))
 
 
 def hourly_volume(comments: DataFrame) -> DataFrame:
-    """Comments per bucket and hour; those without a time share a NULL hour."""
+    """Comments per hour, without those that have no time; each row counts ``times``."""
     hour = F.date_trunc("hour", "comment_timestamp").alias("hour_start")
-    return comments.groupBy(incremental.BUCKET, "platform", hour).agg(
-        F.count(F.lit(1)).alias("comments"), _with_label(NEGATIVE).alias("negative"))
+    return comments.where(F.col("comment_timestamp").isNotNull()).groupBy("platform", hour).agg(
+        F.sum("times").alias("comments"), _with_label(NEGATIVE).alias("negative"))
 
 
 SUMMARIES = {"mart": None, "counts": (STREAM_COUNTS, sentiment_counts), "hourly": (STREAM_HOURLY, hourly_volume)}
 
 
-def merge_batch(warehouse: Warehouse, raw: DataFrame, sink: str, buckets: int) -> None:
-    """Merge one batch of raw rows and recount the buckets it touched."""
-    rebuilt = SUMMARIES[sink] and warehouse.last_full("marts", incremental.COMMENT_MART) > warehouse.last_version(
-        "marts", SUMMARIES[sink][0])
-    versions = comment_versions(raw).persist()
-    try:
-        if not warehouse.exists("marts", incremental.COMMENT_MART):
-            incremental.write_keyed(warehouse, versions.limit(0), incremental.COMMENT_MART, ["platform", "comment_id"], buckets)
-        touched = incremental.merge_keyed(warehouse.spark, warehouse, incremental.COMMENT_MART, versions,
-                                          ["platform", "comment_id"], [F.col("comment_timestamp")], buckets)
-    finally:
-        versions.unpersist()
-    if SUMMARIES[sink] and touched:
-        name, summarise = SUMMARIES[sink]
-        merged = incremental.read_keyed(warehouse, incremental.COMMENT_MART, incremental.COMMENT_ROWS)
-        whole = rebuilt or len(touched) == buckets
-        counted = merged if whole else merged.where(F.col(incremental.BUCKET).isin(touched))
-        incremental.publish_buckets(warehouse, summarise(counted), name, "full" if whole else "part")
+def _add_counts(warehouse: Warehouse, stored: DataFrame, replacing: DataFrame, sink: str, label: str) -> None:
+    """Add a batch's comments to a summary and take out the versions they replace."""
+    name, summarise = SUMMARIES[sink]
+    if warehouse.last_full("marts", name) <= warehouse.last_full("marts", COMMENT_MART):
+        warehouse.write_table(summarise(stored.withColumn("times", F.lit(1))), "marts", name)
+    if not warehouse.has_label("marts", name, label):
+        old = replacing.where("_old IS NOT NULL").select("_old.*", F.lit(-1).alias("times"))
+        both = replacing.drop("_old").withColumn("times", F.lit(1)).unionByName(old)
+        warehouse.add_rows(summarise(both), "marts", name, label)
+
+
+def merge_batch(warehouse: Warehouse, raw: DataFrame, sink: str, label: str) -> None:
+    """Merge one batch of raw rows, named by ``label``, and keep the sink's summary in step."""
+    versions = comment_versions(raw)
+    arrived = greatest_per_key(versions, F.struct("platform", "comment_id"), "_key", [F.col("comment_timestamp")],
+                               versions.columns).drop("_key")
+    if not warehouse.exists("marts", COMMENT_MART):
+        warehouse.write_table(versions.limit(0), "marts", COMMENT_MART)
+    stored = warehouse.read_table("marts", COMMENT_MART, versions.schema)
+    replacing = materialize(replacing_comments(stored, arrived, ["comment_timestamp", RAW]), "streamed-comments")
+    if SUMMARIES[sink]:
+        _add_counts(warehouse, stored, replacing, sink, label)
+    if not replacing.isEmpty():
+        warehouse.change_rows(replacing.drop("_old"), "marts", COMMENT_MART)
 
 
 def run_comment_stream(spark: SparkSession, instagram_dir: str, tiktok_dir: str, warehouse: Warehouse,
                        checkpoint: str, sink: str, max_files_per_trigger: int | None = None,
-                       buckets: int = incremental.DEFAULT_BUCKETS, available_now: bool = True):
+                       available_now: bool = True):
     """Run one sink ('mart', 'counts' or 'hourly') over the comment streams.
 
     With ``available_now`` the query processes what has arrived, in
@@ -112,10 +123,11 @@ def run_comment_stream(spark: SparkSession, instagram_dir: str, tiktok_dir: str,
     continue where it left off.  Otherwise the query keeps running and is
     returned for the caller to manage.
     """
+    name = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
     streams = [read_comment_stream(spark, instagram_dir, "instagram", max_files_per_trigger),
                read_comment_stream(spark, tiktok_dir, "tiktok", max_files_per_trigger)]
     writer = (streams[0].unionByName(streams[1]).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _: merge_batch(warehouse, batch, sink, buckets)))
+              .foreachBatch(lambda batch, number: merge_batch(warehouse, batch, sink, f"{name}_{number}")))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -124,19 +136,18 @@ def run_comment_stream(spark: SparkSession, instagram_dir: str, tiktok_dir: str,
 
 
 def stream_mart(warehouse: Warehouse) -> DataFrame:
-    return incremental.comment_mart(warehouse)
+    return warehouse.read_table("marts", COMMENT_MART).select(*STG_COMMENTS)
 
 
-def _summed(warehouse: Warehouse, name: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
-    parts = incremental.read_keyed(warehouse, name, schema)
-    return parts.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+def _summed(warehouse: Warehouse, name: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Groups that still have a comment."""
+    parts = warehouse.read_table("marts", name)
+    return parts.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]).where(F.col(values[0]) > 0)
 
 
 def stream_counts(warehouse: Warehouse) -> DataFrame:
-    return _summed(warehouse, STREAM_COUNTS, COUNT_ROWS, ["platform", "content_id"],
-                   ["total", "positive", "neutral", "negative"])
+    return _summed(warehouse, STREAM_COUNTS, ["platform", "content_id"], ["total", "positive", "neutral", "negative"])
 
 
 def stream_hourly(warehouse: Warehouse) -> DataFrame:
-    return _summed(warehouse, STREAM_HOURLY, HOURLY_ROWS, ["platform", "hour_start"],
-                   ["comments", "negative"]).where(F.col("hour_start").isNotNull())
+    return _summed(warehouse, STREAM_HOURLY, ["platform", "hour_start"], ["comments", "negative"])

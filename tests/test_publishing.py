@@ -32,12 +32,12 @@ def test_interrupted_merge_loses_no_row(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     empty = add_lineage(spark.createDataFrame([], COMMENT_SCHEMA), "1")
     rows = [("instagram", "p1", f"c{i}", "2025-05-01 10:00:00 UTC", "positivo", "0.9") for i in range(20)]
-    incremental.load_comment_mart(spark, wh, _comments(spark, rows, "1"), empty, buckets=4)
-    stopped = wh.new_version("marts", incremental.COMMENT_MART, "part")
+    incremental.load_comment_mart(wh, _comments(spark, rows, "1"), empty)
+    stopped = wh.new_version("marts", incremental.COMMENT_MART, "change")
     spark.range(1).write.parquet(stopped)
     (tmp_path / "marts" / f"{incremental.COMMENT_MART}.parquet" / stopped.rsplit("/", 1)[1] / "_SUCCESS").unlink()
     later = [("instagram", "p1", "c3", "2025-06-01 10:00:00 UTC", "negativo", "0.9")]
-    merged = _state(incremental.upsert_comments(spark, wh, _comments(spark, later, "2"), empty, buckets=4))
+    merged = _state(incremental.upsert_comments(wh, _comments(spark, later, "2"), empty))
     assert len(merged) == 20
     assert merged[("instagram", "c3")] == ("p1", "negativo")
 
@@ -45,9 +45,9 @@ def test_interrupted_merge_loses_no_row(spark, tmp_path):
 def test_merge_into_an_empty_first_load(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     empty = add_lineage(spark.createDataFrame([], COMMENT_SCHEMA), "1")
-    incremental.load_comment_mart(spark, wh, empty, empty, buckets=4)
+    incremental.load_comment_mart(wh, empty, empty)
     rows = [("instagram", "p1", "c1", None, "neutro", "0.9")]
-    assert incremental.upsert_comments(spark, wh, _comments(spark, rows, "2"), empty, buckets=4).count() == 1
+    assert incremental.upsert_comments(wh, _comments(spark, rows, "2"), empty).count() == 1
 
 
 def test_reports_see_merged_comments(spark, tmp_path):
@@ -63,7 +63,7 @@ def test_reports_see_merged_comments(spark, tmp_path):
     assert negative_shares() == {"ana": ("instagram", 3, 1), "bia": ("tiktok", 3, 2)}
     later = [("instagram", "ig4", "new1", "2025-06-01 10:00:00 UTC", "negativo", "0.9"),
              ("instagram", "ig4", "new2", "2025-06-01 10:00:00 UTC", "negativo", "0.9")]
-    incremental.upsert_comments(spark, wh, _comments(spark, later, "2"), empty, buckets=4)
+    incremental.upsert_comments(wh, _comments(spark, later, "2"), empty)
     assert negative_shares() == {"ana": ("instagram", 3, 1), "bia": ("instagram", 4, 3)}
     refresh.store_marts(Models(golden), wh)
     assert negative_shares()["bia"] == ("tiktok", 3, 2)

@@ -38,9 +38,9 @@ def test_resumed_stream_equals_batch(spark, tmp_path, sink):
         arrived = spark.createDataFrame(rows, comments.RAW_COMMENT_SCHEMA)
         for folder in folders:
             arrived.coalesce(1).write.mode("append").parquet(folder)
-        comments.run_comment_stream(spark, *folders, wh, str(tmp_path / "progress"), sink, buckets=4)
+        comments.run_comment_stream(spark, *folders, wh, str(tmp_path / "progress"), sink)
     # A batch that was merged before its progress was saved is merged again.
-    comments.merge_batch(wh, arrived.withColumn("platform", F.lit("tiktok")), sink, 4)
+    comments.merge_batch(wh, arrived.withColumn("platform", F.lit("tiktok")), sink, "again")
 
     raw = spark.createDataFrame(EARLY + LATE, comments.RAW_COMMENT_SCHEMA)
     batch = staging.stg_instagram_comments(raw).unionByName(staging.stg_tiktok_comments(raw))
