@@ -77,7 +77,8 @@ def _with_load_id(out: DataFrame, names: tuple[str, ...], keep: bool) -> DataFra
     return out.select(*names)
 
 
-def stg_instagram_media(raw: DataFrame) -> DataFrame:
+def stg_instagram_media(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Staged media; ``also`` names raw columns of the winning row to return as they are."""
     w = _latest(raw, clean_text("id"), {
         parse_text_timestamp: ["timestamp"], parse_long: ["like_count", "comments_count"]})
     out = w.select(
@@ -91,8 +92,9 @@ def stg_instagram_media(raw: DataFrame) -> DataFrame:
         parse_long("like_count").alias("like_count"),
         parse_long("comments_count").alias("comments_count"),
         parse_boolean("is_comment_enabled").alias("is_comment_enabled"),
+        *also,
     )
-    return out.select(*STG_INSTAGRAM_MEDIA)
+    return out.select(*STG_INSTAGRAM_MEDIA, *also)
 
 
 def stg_instagram_insights(raw: DataFrame) -> DataFrame:

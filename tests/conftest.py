@@ -54,7 +54,7 @@ def duck_over(raw_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, "comment_replies"):
         path = os.path.join(raw_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
