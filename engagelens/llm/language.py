@@ -6,9 +6,15 @@ neighbouring words together, and forward-backward gives each word's probabilitie
 text that switches language is labelled word by word.  A document's language is the one
 with the largest mean probability over its words; that mean is its score.
 
-Words are runs of letters, lower-cased.  They are labelled in sequences of up to
-``SEQUENCE`` words, all of the text.  A text without a letter, or a null text, is ``und``
-with score 0.
+Words are runs of letters and their combining marks, lower-cased; a run over ``WORD_LETTERS``
+long, as in a script without spaces, is cut into pieces of that length, each a word of its own.
+All words of a text form one chain.  It is computed in sequences of ``SEQUENCE`` words side by
+side: the product of a sequence's steps carries the forward and backward messages across its
+borders.  Only a text beyond ``MOST_HELD`` characters is cut into several chains.
+
+A text without a letter, or a null text, is ``und`` with score 0.  ``familiar`` is the share of a
+text's features that occurred in training, over all languages: low for gibberish, encoded data and
+languages that were not learned, but not for text that mixes learned ones.
 """
 
 from __future__ import annotations
@@ -18,15 +24,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelens.llm.texts import LETTERS, WordTable, labelled_sample, read_table, slice_batches, unused_name
+from engagelens.llm.texts import WordTable, labelled_sample, read_table, text_slices, unused_name
 
 UNDETERMINED = "und"
 SEQUENCE = 64
 FEATURE_BITS = 18
 WORD_LETTERS = 20
+WORDS = regex.compile(rf"\p{{L}}[\p{{L}}\p{{M}}]{{0,{WORD_LETTERS - 1}}}")
+LEAST_FAMILIAR = 0.7  # below it a text is hardly in a learned language; prose of the learned ones has 0.9 and more
+HELD_CHARS = 1 << 20
+MOST_HELD = 1 << 23
 # Bounds of the training sample: documents of each language, and their length.
 DOCS_PER_LANGUAGE = 120
 MAX_TRAINING_CHARS = 6_000
@@ -44,16 +55,14 @@ def word_features(words: list[str]) -> np.ndarray:
     """Feature numbers of each word, padded with 0.
 
     Letter pairs and triples include the word's ends; longer affixes and the whole word
-    are added.  Of a word over ``WORD_LETTERS`` letters both ends are used.
+    are added.
     """
-    half = WORD_LETTERS // 2
-    cut = [w if len(w) <= WORD_LETTERS else w[:half] + w[-half:] for w in words]
-    lengths = np.fromiter(map(len, cut), np.int64, len(cut))
-    letters = np.array(cut, f"U{WORD_LETTERS}").view(np.uint32).reshape(len(cut), -1)[:, :max(1, lengths.max())]
-    padded = np.zeros((len(cut), letters.shape[1] + 2), np.uint32)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.array(words, f"U{WORD_LETTERS}").view(np.uint32).reshape(len(words), -1)[:, :max(1, lengths.max())]
+    padded = np.zeros((len(words), letters.shape[1] + 2), np.uint32)
     padded[:, 0] = 1
     padded[:, 1:-1] = letters
-    rows = np.arange(len(cut))
+    rows = np.arange(len(words))
     padded[rows, lengths + 1] = 2
 
     def mix(h: np.ndarray, kind: int) -> np.ndarray:
@@ -74,23 +83,52 @@ def word_features(words: list[str]) -> np.ndarray:
             long = lengths + 2 >= width
             found += [np.where(long, mix(gram[:, 0], width), 0)[:, None],
                       np.where(long, mix(gram[rows, last], width + 4), 0)[:, None]]
-    whole = np.zeros(len(cut), np.uint32)
+    whole = np.zeros(len(words), np.uint32)
     for column in padded.T:
         whole = np.where(column > 0, whole * p + column, whole)
     return np.concatenate([*found, mix(whole, 3)[:, None]], axis=1)
 
 
 def word_scores(weights: np.ndarray, words: list[str], at_once: int = 4096) -> np.ndarray:
-    return np.concatenate([weights[word_features(words[i:i + at_once])].sum(axis=1)
-                           for i in range(0, len(words), at_once)])
+    """Each word's score per language, and the share of its features that were learned."""
+    learned = weights.any(axis=1)
+    found = []
+    for start in range(0, len(words), at_once):
+        features = word_features(words[start:start + at_once])
+        found.append(np.column_stack([weights[features].sum(axis=1), learned[features].sum(axis=1) / (features > 0).sum(axis=1)]))
+    return np.concatenate(found)
 
 
-def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray,
-                     pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+def border_messages(emit: np.ndarray, lengths: np.ndarray, move: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each sequence hears from those before and after it in its text.
+
+    The sequences of a text are neighbours, ``place`` is their number in it.  ``emit`` is steps x
+    sequences x labels.
+    """
+    steps, count, labels = emit.shape
+    product = emit[0][:, None, :] * np.eye(labels)
+    for t in range(1, steps):
+        active = np.flatnonzero(lengths > t)
+        part = product[active] @ move * emit[t, active][:, None, :]
+        product[active] = part / part.max(axis=(1, 2), keepdims=True)
+    before, after = np.ones((count, labels)), np.ones((count, labels))
+    order = np.argsort(place, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(place[order])) + 1)
+    for now in groups[1:]:
+        heard = np.einsum("nk,nkl->nl", before[now - 1], product[now - 1]) @ move
+        before[now] = heard / heard.max(axis=1, keepdims=True)
+    for now in reversed(groups[1:]):
+        heard = np.einsum("nkl,nl->nk", product[now], after[now]) @ move.T
+        after[now - 1] = heard / heard.max(axis=1, keepdims=True)
+    return before, after
+
+
+def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, pairs: bool = False,
+                     borders: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Label probabilities of sequences sorted by descending length.
 
     ``scores`` is steps x sequences x labels.  With ``pairs``, also the expected number of
-    each transition.
+    each transition.  ``borders`` holds the messages from neighbouring sequences.
     """
     steps, count, labels = scores.shape
     emit = np.exp(scores - scores.max(axis=2, keepdims=True))
@@ -98,7 +136,12 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     active = np.searchsorted(-lengths, -np.arange(steps), "left")  # sequences longer than t
     forward = np.zeros_like(emit)
     backward = np.ones_like(emit)
-    forward[0] = emit[0] / emit[0].sum(axis=1, keepdims=True)
+    if borders:
+        forward[0] = borders[0] * emit[0]
+        backward[lengths - 1, np.arange(count)] = borders[1]
+    else:
+        forward[0] = emit[0]
+    forward[0] /= forward[0].sum(axis=1, keepdims=True)
     for t in range(1, steps):
         n = active[t]
         now = forward[t - 1, :n] @ move * emit[t, :n]
@@ -136,7 +179,7 @@ def fit(texts: list[str], languages: list[str], steps: int = STEPS) -> LanguageM
     that changes of language occur and their transition scores can be learned.
     """
     names = tuple(sorted(set(languages)))
-    words = [LETTERS.findall(t.lower()) for t in texts]
+    words = [WORDS.findall(t.lower()) for t in texts]
     lengths = np.array([len(w) for w in words], np.int64)
     if len(names) == 0 or not lengths.sum():
         return LanguageModel(names, np.zeros((1 << FEATURE_BITS, max(1, len(names))), np.float32),
@@ -187,45 +230,69 @@ class Labeller:
         self.model = model
         self.table = WordTable(lambda words: word_scores(model.weights, words))
 
-    def totals(self, texts) -> tuple[np.ndarray, np.ndarray]:
-        """Summed label probabilities and number of words of each text."""
-        sums, counts = np.zeros((len(texts), len(self.model.languages))), np.zeros(len(texts), np.int64)
-        for owners, slices in slice_batches(texts):
-            words = [LETTERS.findall(s.lower()) for s in slices]
-            lengths = np.fromiter(map(len, words), np.int64, len(words))
-            np.add.at(counts, owners, lengths)
-            if not lengths.sum():
-                continue
-            values, codes = self.table.lookup([w for ws in words for w in ws])
-            starts, sizes = _cut(lengths)
-            owner = np.repeat(owners, -(-lengths // SEQUENCE))
-            order = np.argsort(-sizes, kind="stable")
-            starts, sizes, owner = starts[order], sizes[order], owner[order]
-            place = np.minimum(starts[None, :] + np.arange(sizes[0])[:, None], len(codes) - 1)
-            marginals, _ = forward_backward(values[codes[place]], sizes, self.model.transitions)
-            np.add.at(sums, owner, marginals.sum(axis=0))
-        return sums, counts
+    def totals(self, texts) -> np.ndarray:
+        """Each text's label probabilities and familiar words, summed, and its number of words."""
+        found = np.zeros((len(texts), len(self.model.languages) + 2))
+        chains: list[list[str]] = []
+        owners: list[int] = []
+        held = 0
+        for number, text in enumerate(texts):
+            words: list[str] = []
+            for part in text_slices(text or ""):
+                words += WORDS.findall(part.lower())
+                held += len(part)
+                if held >= MOST_HELD:
+                    self._label([*chains, words], [*owners, number], found)
+                    chains, owners, words, held = [], [], [], 0
+            chains.append(words)
+            owners.append(number)
+            if held >= HELD_CHARS:
+                self._label(chains, owners, found)
+                chains, owners, held = [], [], 0
+        self._label(chains, owners, found)
+        return found
+
+    def _label(self, chains: list[list[str]], owners: list[int], found: np.ndarray) -> None:
+        lengths = np.fromiter(map(len, chains), np.int64, len(chains))
+        if not lengths.sum():
+            return
+        values, codes = self.table.lookup([w for words in chains for w in words])
+        starts, sizes = _cut(lengths)
+        pieces = -(-lengths // SEQUENCE)
+        owner = np.repeat(owners, pieces)
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        at = np.minimum(starts[None, :] + np.arange(sizes.max())[:, None], len(codes) - 1)
+        scores = values[codes[at]][:, :, :-1]
+        emit = np.exp(scores - scores.max(axis=2, keepdims=True))
+        before, after = border_messages(emit, sizes, np.exp(self.model.transitions), place)
+        order = np.argsort(-sizes, kind="stable")
+        marginals, _ = forward_backward(scores[:, order], sizes[order], self.model.transitions,
+                                        borders=(before[order], after[order]))
+        np.add.at(found[:, :-2], owner[order], marginals.sum(axis=0))
+        np.add.at(found[:, -2], np.repeat(owners, lengths), values[codes, -1])
+        np.add.at(found[:, -1], owners, lengths)
 
 
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``documents`` with ``lang_pred`` and ``score`` (replaced if they exist)."""
+    """``documents`` with ``lang_pred``, ``score`` and ``familiar`` (replaced if they exist)."""
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, familiar double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         labeller = Labeller(model)
         names = np.array([*model.languages, UNDETERMINED], object)
         for texts in batches:
             if not model.languages:
-                yield pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0})
+                yield pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0, "familiar": 0.0})
                 continue
-            sums, counts = labeller.totals(texts)
-            best = np.where(counts > 0, sums.argmax(axis=1), len(names) - 1)
-            yield pd.DataFrame({"lang_pred": names[best],
-                                "score": np.clip(sums.max(axis=1) / np.maximum(1, counts), 0, 1)})
+            *sums, familiar, counts = labeller.totals(texts).T
+            sums = np.array(sums)
+            yield pd.DataFrame({"lang_pred": names[np.where(counts > 0, sums.argmax(axis=0), len(names) - 1)],
+                                "score": np.clip(sums.max(axis=0) / np.maximum(1, counts), 0, 1),
+                                "familiar": familiar / np.maximum(1, counts)})
 
     held = unused_name(documents, "_language")
     found = documents.withColumn(held, predicted(F.col(text)))
-    return found.withColumns({c: F.col(f"{held}.{c}") for c in ("lang_pred", "score")}).drop(held)
+    return found.withColumns({c: F.col(f"{held}.{c}") for c in ("lang_pred", "score", "familiar")}).drop(held)
 
 
 def held_out() -> Column:

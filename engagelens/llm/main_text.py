@@ -3,13 +3,13 @@
 The standard library's streaming parser turns a page into lines, one for each block
 element.  Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out by element, role and class; a role or class around an article does not
-remove it.  Of what remains, each line has a text-to-tag ratio; a region's ratios are smoothed
-with a Gaussian and compared with a threshold.  A region (an article, or a section or division
-outside one) is left out only if its ratios stay below the threshold and it is mostly links, so
-headings and short texts stay.  On a page with articles, only they and headings right before
-them count.
+remove it.  What remains is grouped into regions (articles, sections, divisions, lists and tables, also
+inside an article).  Each line has a text-to-tag ratio; a region's ratios are smoothed with a Gaussian, and a
+threshold on them separates text from lists of short links.  A region is left out only if its ratios stay below
+the threshold and it is mostly links, so headings, short texts and lists of sources stay.  The scale is
+logarithmic: one very long paragraph doesn't raise the threshold beyond all others.
 
-A null or empty page, and a page without text, has the empty text.
+A null or empty page, and a page without text, has the empty text.  A page is parsed whole, however long.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ BLOCKS = frozenset("""
     h5 h6 header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul
 """.split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-REGIONS = frozenset("body div section td".split())
+REGIONS = frozenset("article body div main ol section table td ul".split())
 ARTICLES = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BY_NAME, BY_ELEMENT = 1, 2  # why an element is left out
@@ -61,11 +61,11 @@ def is_mark(name: str) -> bool:
 
 
 class PageLines(HTMLParser):
-    """Collects lines as ``(text, tags, region, inside an article, is a heading, linked characters)``."""
+    """Collects lines as ``(text, tags, region, is a heading, linked characters)``."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool, bool, int]] = []
+        self.lines: list[tuple[str, int, int, bool, int]] = []
         self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]  # element, left out, region, article
         self.text: list[str] = []
         self.tags = 0
@@ -76,8 +76,8 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            tag, _, region, article = self.open[-1]
-            self.lines.append((text, self.tags, region, article, tag in HEADINGS, self.linked))
+            tag, _, region, _ = self.open[-1]
+            self.lines.append((text, self.tags, region, tag in HEADINGS, self.linked))
             self.tags = 0
         self.text = []
         self.in_link, self.linked = False, 0
@@ -104,7 +104,7 @@ class PageLines(HTMLParser):
                                    for word in value.lower().split())
         if tag not in BLOCKS and not marked:
             return
-        if not article and (tag in ARTICLES or tag in REGIONS):
+        if tag in REGIONS:
             self.regions += 1
             region = self.regions
         self.open.append((tag, max(out, marked), region, article or tag in ARTICLES and not marked))
@@ -141,23 +141,15 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_line()
     lines = page.lines
-    if any(line[3] for line in lines):
-        kept, beside = [], False
-        for line in reversed(lines):
-            beside = line[3] or line[4] and beside
-            if beside:
-                kept.append(line)
-        lines = kept[::-1]
     if not lines:
         return ""
     regions = np.array([line[2] for line in lines])
-    ratios = np.array([len(line[0]) / max(1, line[1]) for line in lines])
+    ratios = np.log1p([len(line[0]) / max(1, line[1]) for line in lines])
     for region in set(regions.tolist()):  # a list of links next to an article gains nothing from it
         ratios[regions == region] = smooth(ratios[regions == region])
-    threshold = min(ratios.std(), ratios.max())
-    content = set(regions[ratios >= threshold].tolist())
+    content = set(regions[ratios >= min(ratios.std(), ratios.max())].tolist())
     unlinked: Counter[int] = Counter()
-    for text, _, region, _, heading, linked in lines:
+    for text, _, region, heading, linked in lines:
         unlinked[region] += len(text) if heading else len(text) - 2 * linked
     return "\n".join(line[0] for line in lines if line[2] in content or unlinked[line[2]] >= 0)
 

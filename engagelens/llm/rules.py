@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelens.llm.texts import read_table
+from engagelens.llm.texts import read_table, unused_name
 from engagelens.session import materialize
 
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
@@ -125,11 +125,12 @@ def text_counts(df: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
+    held = unused_name(df, "_words")
     return df.withColumns({
-        "_words": _word_counts(text),
+        held: _word_counts(text),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-    }).withColumns({name: F.col(f"_words.{name}") for name in ("n_words", "word_chars", "n_repeat_words")}).drop("_words")
+    }).withColumns({name: F.col(f"{held}.{name}") for name in ("n_words", "word_chars", "n_repeat_words")}).drop(held)
 
 
 def base_failed() -> Column:

@@ -43,8 +43,7 @@ END_ID = 0
 BLOCK_TOKENS = 1 << 20
 ROUND_RULES = 4096
 SYMBOLS = 1 << 16
-LEAST_USES = 6
-LEAST_GAIN = 0.08
+LEAST_USES = 6  # a rule takes 8 bytes, and each use saves 2 but for what later rules would have saved there
 HASH_BITS = 18
 REMEMBERED_WORDS = 800_000
 REMEMBERED_PARTS = 100_000
@@ -81,8 +80,6 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
         begins = np.concatenate([[True], np.diff(at) > 1])
         position = np.arange(len(at))
         at = at[(position - np.maximum.accumulate(np.where(begins, position, 0))) % 2 == 0]
-        if len(at) < LEAST_GAIN * len(symbols):
-            break
         taken = np.bincount(rule[at], minlength=len(chosen)) > 0
         used, number = np.flatnonzero(taken), (np.cumsum(taken) - 1)[rule[at]]
         new = np.column_stack([chosen[used] >> np.uint32(16), chosen[used] & np.uint32(0xFFFF)])
@@ -153,13 +150,15 @@ class WordEncoder:
         self.size = self.tokenizer.get_vocab_size()
         if self.size >= SYMBOLS:
             raise ValueError(f"{path} has {self.size} ids; a store holds ids below {SYMBOLS - 1}")
+        self.tokenize = self.model.tokenize
         self.letters = byte_letters()
+        self.space = self.letters[32]
         self.words: dict[str, bytes] = {}  # by the word, encoded with the space before it
         self.parts: dict[str, bytes] = {}  # matches of the split pattern, as they are
 
     def _model(self, part: str) -> bytes:
         letters = part.encode().decode("latin-1").translate(self.letters)
-        return array.array("H", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return array.array("H", [token.id for token in self.tokenize(letters)]).tobytes()
 
     def _parts(self, text: str) -> bytes:
         found = []
@@ -172,6 +171,8 @@ class WordEncoder:
 
     def _word(self, word: str) -> bytes:
         if word.isalpha():
+            if word.isascii():  # such letters stand for themselves
+                return array.array("H", [token.id for token in self.tokenize(self.space + word)]).tobytes()
             return self._model(" " + word)
         head, last = word[:-1], word[-1]
         if head.isalpha():  # a run of letters always ends before another character

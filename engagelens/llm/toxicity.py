@@ -178,7 +178,7 @@ def fit_on(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     targets = pd.DataFrame({"toxic_prose": toxic & good, "toxic_junk": toxic & ~good, "toxic": toxic}).astype(int)
     share = {label: total[label] / n for label, n in sample["toxic"].value_counts().items()}
     counts = sample["toxic"].map(share).to_numpy(float)
-    return fit(sample["text"].tolist(), targets[list(CATEGORIES)], counts / max(1e-9, counts.mean()))
+    return fit(sample["text"].tolist(), targets[list(CATEGORIES)], counts / max(1e-9, counts.sum() / max(1, len(counts))))
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:

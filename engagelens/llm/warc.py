@@ -5,12 +5,14 @@ writes one gzip file with a member per record; the commit lists the finished fil
 what a lost or repeated task left behind is never read.  A read plans one partition per
 file.  Equality and ``IN`` filters on header columns are decided from the headers of a
 record, before its payload is looked at, and with the option ``payload`` set to ``false``
-no payload is decoded at all.
+no payload is decoded at all.  Members carry their packed length in the gzip header, by
+which a reader seeks past what it doesn't want; archives from elsewhere are unpacked instead.
 
 Columns: ``record_id``, ``record_type``, ``target_uri``, ``refers_to``, ``payload_digest``
 (bare base32 SHA-1), ``payload_bytes`` and ``payload``.  A revisit record keeps the digest
 and length of the payload it repeats, but not the payload, which reads as null.  Null
-header values are left out of the record and read back as null.
+header values are left out of the record and read back as null.  An archive without records
+is an empty table.  A payload is held in memory whole, one at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -39,8 +43,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from engagelens.llm.texts import read_table
-from engagelens.session import checkpoint_dir
+from engagelens.llm.texts import join_groups, read_table
+from engagelens.session import checkpoint_dir, materialize
 
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
           "payload_bytes long, payload binary")
@@ -48,7 +52,9 @@ HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_ur
            "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 8 << 20
-CHUNK = 1 << 20
+CHUNK = 1 << 16
+EXTRA = 4  # the gzip flag for an extra field
+LENGTH_FIELD = b"sl"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -66,7 +72,42 @@ class FilePartition(InputPartition):
 def _member(headers: dict[str, str | None], block: bytes) -> bytes:
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
-    return gzip.compress(head.encode() + block + b"\r\n\r\n", compresslevel=5, mtime=0)
+    packed = gzip.compress(head.encode() + block + b"\r\n\r\n", compresslevel=5, mtime=0)
+    field = struct.pack("<H2sHQ", 12, LENGTH_FIELD, 8, len(packed) + 14)  # an extra field of the gzip header
+    return packed[:3] + bytes([packed[3] | EXTRA]) + packed[4:10] + field + packed[10:]
+
+
+def _member_length(head: bytes) -> int:
+    """The packed length that a gzip member names in its header, or 0."""
+    if len(head) < 24 or not head[3] & EXTRA or head[12:14] != LENGTH_FIELD:
+        return 0
+    return struct.unpack_from("<Q", head, 16)[0]
+
+
+class Member(io.RawIOBase):
+    """One gzip member of known length, unpacked as far as it is read."""
+
+    def __init__(self, source, start: int, length: int):
+        self.source, self.end = source, start + length
+        self.unpacker = zlib.decompressobj(16 + zlib.MAX_WBITS)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        found = b""
+        while not found and not self.unpacker.eof:
+            packed = self.unpacker.unconsumed_tail or self.source.read(min(CHUNK, self.end - self.source.tell()))
+            if not packed:
+                raise EOFError("a member ends before its payload")
+            found = self.unpacker.decompress(packed, len(buffer))
+        buffer[:len(found)] = found
+        return len(found)
+
+
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path in it; Hadoop's ``s3a`` is ``s3`` here."""
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
 def _one_line(value: str | None) -> str | None:
@@ -94,7 +135,7 @@ class WarcWriter(DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> FileCommit:
         name = f"part-{uuid.uuid4().hex}.warc.gz"
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = _store(self.path)
         store.create_dir(root, recursive=True)
         records = 0
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
@@ -108,7 +149,7 @@ class WarcWriter(DataSourceArrowWriter):
         return FileCommit(name, records)
 
     def commit(self, messages: list[FileCommit | None]) -> None:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = _store(self.path)
         files = [{"name": m.name, "records": m.records} for m in messages if m]
         with store.open_output_stream(f"{root}/commit-{uuid.uuid4().hex}.json") as out:
             out.write(json.dumps(files).encode())
@@ -131,7 +172,7 @@ class WarcReader(DataSourceReader):
                 yield item
 
     def partitions(self) -> list[FilePartition]:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = _store(self.path)
         found = store.get_file_info(fs.FileSelector(root))
         commits = [f.path for f in found if f.base_name.startswith("commit-")]
         if not commits:  # archives from elsewhere
@@ -144,38 +185,49 @@ class WarcReader(DataSourceReader):
 
     def records(self, name: str) -> Iterator[dict]:
         """The wanted records of a file; others are passed over after their headers."""
-        store, root = fs.FileSystem.from_uri(self.path)
-        packed = name.endswith(".gz")
-        source = (store.open_input_stream(f"{root}/{name}", compression=None) if packed
-                  else store.open_input_file(f"{root}/{name}"))
-        with io.BufferedReader(gzip.open(source) if packed else source, CHUNK) as stream:
-            while line := stream.readline():
-                if not line.strip():
-                    continue
-                headers = _headers(stream)
-                length = int(headers["content-length"])
-                row = {column: headers.get(header.lower()) for column, header in HEADERS.items()}
-                row["payload_digest"] = (row["payload_digest"] or "").removeprefix("sha1:") or None
-                if any(row[column] is None or row[column] not in values for column, values in self.wanted):
-                    _skip(stream, length, packed)
-                    continue
+        store, root = _store(self.path)
+        with store.open_input_file(f"{root}/{name}") as source:
+            start, size = 0, source.size()
+            while start < size:
+                source.seek(start)
+                length = _member_length(source.read(24))
+                source.seek(start)
+                if not length:  # plain, or packed by others: one stream to the end of the file
+                    yield from self.stream_records(io.BufferedReader(
+                        gzip.open(source) if name.endswith(".gz") else source, CHUNK), not name.endswith(".gz"))
+                    return
+                yield from self.stream_records(io.BufferedReader(Member(source, start, length), CHUNK), None)
+                start += length
+
+    def stream_records(self, stream: io.BufferedReader, seekable: bool | None) -> Iterator[dict]:
+        """The wanted records of a stream; ``seekable`` is None if it holds just one."""
+        while line := stream.readline():
+            if not line.strip():
+                continue
+            headers = _headers(stream)
+            length = int(headers["content-length"])
+            row = {column: headers.get(header.lower()) for column, header in HEADERS.items()}
+            row["payload_digest"] = (row["payload_digest"] or "").removeprefix("sha1:") or None
+            wanted = all(row[column] is not None and row[column] in values for column, values in self.wanted)
+            if wanted:
                 row |= {"payload_bytes": length, "payload": None}
                 if "application/http" in headers.get("content-type", ""):
-                    start = stream.readline()
-                    http = _headers(stream, start)
+                    http = _headers(stream, stream.readline())
                     length -= http[""]
                     row["payload_bytes"] = int(http.get("content-length", length))
                 if self.with_payload and row["record_type"] != "revisit":
                     row["payload"] = stream.read(length)
-                else:
-                    _skip(stream, length, packed)
+                    length = 0
                 yield row
+            if seekable is None:
+                return
+            _skip(stream, length, seekable)
 
-    def read(self, partition: FilePartition) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: FilePartition | None) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(c, pa.int64() if c == "payload_bytes" else pa.binary() if c == "payload" else pa.string())
                             for c in (*HEADERS, "payload_bytes", "payload")])
         rows, held = [], 0
-        for row in self.records(partition.name):
+        for row in self.records(partition.name) if partition else ():  # without files, Spark reads no partition
             rows.append(row)
             held += 500 + len(row["payload"] or b"")
             if held >= BATCH_BYTES:
@@ -197,8 +249,8 @@ def _headers(stream: io.BufferedReader, first: bytes = b"") -> dict:
     return found | {"": size}
 
 
-def _skip(stream: io.BufferedReader, length: int, packed: bool) -> None:
-    if not packed:
+def _skip(stream: io.BufferedReader, length: int, seekable: bool) -> None:
+    if seekable:
         stream.seek(length, io.SEEK_CUR)
         return
     while length > 0 and (passed := stream.read(min(length, CHUNK))):
@@ -241,13 +293,14 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captured = pages.select("page_id", "url", payload.alias("payload")).withColumns(
         {"payload_digest": base32_sha1(F.col("payload")), "payload_bytes": F.length("payload").cast("long")})
-    first = captured.groupBy("payload_digest").agg(F.min("page_id").alias("first_id"))
+    first = materialize(captured.groupBy("payload_digest").agg(
+        F.min("page_id").alias("first_id"), F.count("*").alias("pages")), "payloads")
     revisit = (F.col("payload_bytes") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
 
     def name(page: str) -> Column:
         return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(">"))
 
-    return captured.join(first, "payload_digest").select(
+    return join_groups(captured, first, "payload_digest", "pages").select(
         name("page_id").alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"), F.when(revisit, name("first_id")).alias("refers_to"), "payload_digest",
         "payload_bytes", F.when(~revisit, F.col("payload")).alias("payload"))
@@ -265,13 +318,20 @@ def write_archive(records: DataFrame, path: str) -> None:
 
 
 def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every page to WARC archives and report what the archives hold."""
+    """Write every page to WARC archives and report what the archives hold.
+
+    Length and digest of a response are those of the payload read back; a revisit has only its headers.
+    """
     path = f"{checkpoint_dir(spark).rstrip('/')}/engagelens-warc/{uuid.uuid4().hex}"
     write_archive(page_records(read_table(spark, folder, "pages")), path)
-    records = read_archive(spark, path, payload=False).where(F.col("record_type").isin("response", "revisit"))
+    records = read_archive(spark, path).where(F.col("record_type").isin("response", "revisit"))
+    is_response = F.col("record_type") == "response"
 
     def page(record: str) -> Column:
         return F.nullif(F.regexp_extract(record, r"^<urn:page:(-?\d*)>$", 1), F.lit("")).cast("long")
 
-    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                          page("refers_to").alias("refers_to"))
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.when(is_response, F.length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(is_response, base32_sha1(F.col("payload"))).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
