@@ -24,9 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a word of any language; those that mix languages stay."""
+    """Drop gibberish, encoded data, unlearned languages and documents without a word.
+
+    What counts is how familiar a document's words are in any learned language, so those that mix languages stay.
+    """
     found = language.identify(docs.select("text", F.struct("*").alias("_row")), language.fit_on(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("_row.*")
+    return found.where(F.col("familiar") >= language.LEAST_FAMILIAR).select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
