@@ -3,6 +3,7 @@ lazily from the five raw tables as one Catalyst plan per model."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
@@ -43,7 +44,7 @@ class Models:
     read what was written instead of recomputing it.
     """
 
-    raw: dict[str, DataFrame]
+    raw: Mapping[str, DataFrame]
     stored_marts: dict[str, DataFrame] | None = None
     staged: dict[str, DataFrame] | None = None
 

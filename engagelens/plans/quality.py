@@ -79,8 +79,6 @@ NON_NEGATIVE_METRICS: tuple[tuple[str, str, tuple[str, ...]], ...] = (
 )
 
 
-
-
 def check_not_null(models: Models) -> DataFrame:
     """(model, column_name, failures): rows where each declared column is NULL."""
     parts = []
@@ -148,28 +146,39 @@ def check_non_negative(models: Models) -> DataFrame:
     return union_all(parts)
 
 
+def _model_failures(models: Models, model: str) -> DataFrame:
+    """Everything that one pass over a model can count, as (test, column_name, failures)."""
+    counts = {("not_null", c): F.count_if(F.col(c).isNull()) for name, columns in NOT_NULL_TESTS if name == model for c in columns}
+    for name, column, accepted in ACCEPTED_VALUES_TESTS:
+        if name == model:
+            outside = F.when(~F.col(column).isin(*accepted), F.col(column))
+            counts["accepted_values", column] = F.count_distinct(outside)
+    if model in ("stg_instagram_comments", "stg_tiktok_comments"):
+        confidence = F.col("confidence_sentiment")
+        counts["confidence_range", None] = F.count_if((confidence < 0) | (confidence > 1))
+    for name, _, metrics in NON_NEGATIVE_METRICS:
+        if name == model:
+            counts["non_negative", None] = sum((F.count_if(F.col(m) < 0) for m in metrics), F.lit(0))
+    found = models.get(model).agg(*[
+        F.struct(F.lit(test).alias("test"), F.lit(column).cast("string").alias("column_name"), n.cast("long").alias("failures"))
+        .alias(f"c{i}") for i, ((test, column), n) in enumerate(counts.items())])
+    return found.select(F.explode(F.array(*found.columns)).alias("c")).select("c.test", F.lit(model).alias("model"), "c.column_name",
+                                                                            "c.failures")
+
+
 def check_model_suite(models: Models) -> DataFrame:
-    """All 87 declared tests: (test, model, column_name, failures)."""
-    not_null = check_not_null(models).select(
-        F.lit("not_null").alias("test"), "model", "column_name", "failures")
-    unique = check_unique(models).select(
-        F.lit("unique").alias("test"), "model", "column_name", "failures")
-    accepted_parts = []
-    for model, column, accepted in ACCEPTED_VALUES_TESTS:
-        c = F.col(column)
-        distinct_bad = models.get(model).where(c.isNotNull() & ~c.isin(*accepted)).select(c).distinct()
-        accepted_parts.append(distinct_bad.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit("accepted_values").alias("test"), F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"), "failures"))
+    """All 87 declared tests: (test, model, column_name, failures).
+
+    Each model is read once for all counts and once for its key; comments and insights once more for their parents.
+    """
+    counted = union_all([_model_failures(models, model) for model, _ in NOT_NULL_TESTS])
+    per_column = counted.where(F.col("column_name").isNotNull())
+    over_models = counted.where(F.col("column_name").isNull()).groupBy("test").agg(F.sum("failures").alias("failures")).select(
+        "test", F.lit(None).cast("string").alias("model"), F.lit(None).cast("string").alias("column_name"), "failures")
+    unique = check_unique(models).select(F.lit("unique").alias("test"), "model", "column_name", "failures")
     relationships = check_relationships(models).select(
         F.lit("relationships").alias("test"), "model", "column_name", "failures")
-    confidence = check_confidence_range(models).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("confidence_range").alias("test"), F.lit(None).cast("string").alias("model"),
-        F.lit(None).cast("string").alias("column_name"), "failures")
-    non_negative = check_non_negative(models).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("non_negative").alias("test"), F.lit(None).cast("string").alias("model"),
-        F.lit(None).cast("string").alias("column_name"), "failures")
-    return union_all([not_null, unique, *accepted_parts, relationships, confidence, non_negative])
+    return union_all([per_column, over_models, unique, relationships])
 
 
 class ModelTestsFailed(RuntimeError):

@@ -46,13 +46,14 @@ def _data_columns(raw: DataFrame) -> list[str]:
     return [c for c in raw.columns if c not in LINEAGE_COLUMNS]
 
 
-def _parses(parse: Callable[[Column], Column], columns: Sequence[str]) -> Column:
+def _parses(parsed: dict[Callable[[Column], Column], Sequence[str]]) -> Column:
     """True for every row, unless a value is malformed: then parsing raises.
 
-    The lambda keeps these expressions apart from the staged columns.  Spark
+    The explicit trim keeps these expressions apart from the staged columns.  Spark
     would otherwise infer a constraint for each combination of the two forms.
     """
-    return F.forall(F.array(*columns), lambda v: F.xxhash64(parse(v)) >= F.lit(-(2**63)))
+    values = [parse(F.trim(F.col(name), F.lit(" "))) for parse, names in parsed.items() for name in names]
+    return F.xxhash64(*values) >= F.lit(-(2**63))
 
 
 def _latest(raw: DataFrame, key: Column, parsed: dict[Callable[[Column], Column], Sequence[str]],
@@ -61,8 +62,7 @@ def _latest(raw: DataFrame, key: Column, parsed: dict[Callable[[Column], Column]
 
     ``parsed`` names the columns each parser must accept in every keyed row.
     """
-    for parse, names in parsed.items():
-        raw = raw.where(key.isNull() | _parses(parse, names))
+    raw = raw.where(key.isNull() | _parses(parsed))
     order = list(order or [])
     columns = _data_columns(raw)
     if LOAD_ID in raw.columns:

@@ -19,6 +19,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
+# Settings that only a new session takes.  Noting the Python line of every column expression
+# takes longer than planning and running a report over small tables.
+START_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -40,7 +43,7 @@ def build_session(master: str | None = None, app_name: str = "engagelens",
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in SESSION_SETTINGS.items():
+    for key, value in {**START_SETTINGS, **SESSION_SETTINGS}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 

@@ -6,6 +6,8 @@ warehouse, of which the newest full one and all later ones count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from engagelens.schemas import RAW_TABLES
@@ -55,5 +57,26 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(*current_paths(spark, raw_path(raw_dir, name)))
 
 
-def read_all_raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    return {name: read_raw(spark, raw_dir, name) for name in RAW_TABLES}
+class RawTables(Mapping):
+    """The raw tables of a folder by name, each looked up when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, raw_dir: str):
+        self.spark, self.raw_dir = spark, raw_dir
+        self.read: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in RAW_TABLES:
+            raise KeyError(name)
+        if name not in self.read:
+            self.read[name] = read_raw(self.spark, self.raw_dir, name)
+        return self.read[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(RAW_TABLES)
+
+
+def read_all_raw(spark: SparkSession, raw_dir: str) -> RawTables:
+    return RawTables(spark, raw_dir)
