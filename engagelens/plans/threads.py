@@ -1,4 +1,4 @@
-"""Comment threads and waves of negative comments.
+"""Comment threads, waves of negative comments and changes of their labels.
 
 Threads are followed by pointer doubling: each reply points to the comment it answers, and in every round
 takes over where that comment points, so the distance covered doubles.  The number of rounds grows with the
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from engagelens.functions import clean_text, lower_clean, round_half_up, safe_ratio
+from engagelens.functions import clean_text, lower_clean, parse_text_timestamp, round_half_up, safe_ratio
 from engagelens.plans.models import models_from_dir
 from engagelens.schemas import NEGATIVE
 from engagelens.session import configure, materialize
@@ -99,6 +99,31 @@ def negative_comment_waves(comments: DataFrame, accounts: DataFrame, gap_hours:
         round_half_up(safe_ratio(F.col("negative_comments"), F.col("comments")), 4).alias("negative_share"))
 
 
+def sentiment_rescorings(raw: DataFrame, platform: str) -> DataFrame:
+    """How often a later version of a comment took each label after each other one.
+
+    ``raw`` is one raw comment table.  Versions are in the order in which staging ranks them, exact repeats
+    count once, and labels are kept as they are, NULL and unknown ones too.
+    """
+    order = [F.col("_time").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in raw.columns]]
+    versions = Window.partitionBy("_comment").orderBy(*order)
+    label = lower_clean("predicted_sentiment")
+    steps = (raw.distinct().withColumn("_comment", clean_text("comment_id")).where(F.col("_comment").isNotNull())
+             .withColumn("_time", parse_text_timestamp("comment_timestamp"))
+             .select("_comment", F.row_number().over(versions).alias("version"), F.lag(label).over(versions).alias("from_label"),
+                     label.alias("to_label")).where("version > 1"))
+    per_comment = steps.groupBy("from_label", "to_label", "_comment").agg(F.count(F.lit(1)).alias("n"))
+    return per_comment.groupBy(F.lit(platform).alias("platform"), "from_label", "to_label").agg(
+        F.sum("n").alias("rescorings"), F.count(F.lit(1)).alias("comments"))
+
+
+def sentiment_rescoring_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Changes of label between the versions of both platforms' comments."""
+    configure(spark)
+    found = [sentiment_rescorings(read_raw(spark, raw_dir, f"{p}_comments"), p) for p in ("instagram", "tiktok")]
+    return found[0].union(found[1])
+
+
 def comment_reply_depth_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Threads of all comments in ``raw_dir``, with or without replies."""
     configure(spark)
