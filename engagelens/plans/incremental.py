@@ -24,7 +24,9 @@ from engagelens.plans.models import Models
 from engagelens.plans.refresh import COMMENT_MART, SENTIMENT_MART, store_marts
 from engagelens.schemas import MODEL_KEYS, RAW_TABLES, STG_COMMENTS
 from engagelens.session import materialize
-from engagelens.sources.load import add_lineage, latest_load_id
+from engagelens.sources.contract import assert_sources, check_sources
+from engagelens.sources.csv import csv_path, read_csv_text
+from engagelens.sources.load import add_lineage, latest_load_id, new_load_id
 from engagelens.sources.warehouse import Warehouse, overlay
 
 CONTENT = ["platform", "content_id"]
@@ -132,6 +134,15 @@ def apply_load(warehouse: Warehouse, exports: Mapping[str, DataFrame], load_id:
     return changes
 
 
+def append_exports(warehouse: Warehouse, csv_dir: str, load_id: str | None = None, multiline: bool = True) -> DataFrame:
+    """Check the five export files and apply them as a later load; returns what ``apply_load`` does."""
+    spark = warehouse.spark
+    assert_sources(check_sources(spark, csv_dir, count_rows=False))
+    last = max(latest_load_id(spark, warehouse, n) or "" for n in RAW_TABLES)
+    exports = {n: read_csv_text(spark, csv_path(csv_dir, n), multiline=multiline) for n in RAW_TABLES}
+    return apply_load(warehouse, exports, load_id or new_load_id(last))
+
+
 def refreshed_content(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Engagement and comment counts of all content in the marts, with what a load changed."""
     performance = warehouse.read_table("marts", CONTENT_MART).select(*CONTENT, "engagement_total", "engagement_rate")

@@ -10,12 +10,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from engagelens.__main__ import main
 from engagelens.plans import incremental, publish
 from engagelens.plans.models import Models
 from engagelens.schemas import MODEL_KEYS, RAW_TABLES
 from engagelens.session import configure
 from engagelens.sources.raw import read_all_raw
 from engagelens.sources.warehouse import Warehouse
+from tests.test_golden import GOLDEN
 from tests.test_incremental import COMMENT_SCHEMA, _post, _posts
 
 MARTS = ("mart_content_performance", "mart_comment_sentiment", "mart_content_with_sentiment")
@@ -84,6 +86,15 @@ def test_a_small_load_writes_little_and_reaches_every_mart(spark, loaded):
     assert [_rows(wh.read_table("marts", n)) for n in MARTS] == [_rows(_full_build(wh).get(n)) for n in MARTS]
 
 
+def test_the_same_files_again_change_no_mart(spark, tmp_path, capsys):
+    for command in (["ingest", "--exports", GOLDEN], ["build"], ["append", "--exports", GOLDEN]):
+        assert main([*command, "--warehouse", str(tmp_path)]) == 0
+    wh = Warehouse(spark, str(tmp_path))
+    assert all(len(wh.versions("marts", n)) == 1 for n in MARTS)
+    assert [len(wh.versions("raw", n)) for n in RAW_TABLES] == [2] * 5
+    assert [_rows(wh.read_table("marts", n)) for n in MARTS] == [_rows(_full_build(wh).get(n)) for n in MARTS]
+
+
 def test_changes_are_folded_into_a_full_version(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("engagelens.sources.warehouse.MOST_CHANGES", 2)
     wh = Warehouse(spark, str(tmp_path))
