@@ -34,6 +34,8 @@ CONTENT_MART = "mart_content_performance"
 # Staged content that is kept as stored copies, with the raw table of each.
 STAGED_CONTENT = {"stg_instagram_media": "instagram_media", "stg_instagram_insights": "instagram_media_insights",
                   "stg_tiktok_posts": "tiktok_posts"}
+# So many touched contents, some 50 bytes each, are sent to every task to pick out their comments.
+MOST_BROADCAST = 500_000
 NOT_NEWER = "a load must be newer than those stored, or the last one again"
 
 
@@ -118,7 +120,10 @@ def apply_load(warehouse: Warehouse, exports: Mapping[str, DataFrame], load_id:
 
     touched = (content.select(*CONTENT).union(replacing.select(*CONTENT))
                .union(replacing.where("_old IS NOT NULL").select("_old.platform", "_old.content_id")).distinct())
-    comments_now = overlay(comments, replacing.drop("_old"), MODEL_KEYS[COMMENT_MART]).join(touched, CONTENT, "left_semi")
+    touched = materialize(touched, "touched")
+    comments_now = overlay(comments, replacing.drop("_old"), MODEL_KEYS[COMMENT_MART])
+    if touched.count() <= MOST_BROADCAST:  # otherwise comments meet the touched content after they are counted
+        comments_now = comments_now.join(F.broadcast(touched), CONTENT, "left_semi")
     performance_now = overlay(performance, content, CONTENT).join(touched, CONTENT, "left_semi")
     changed_content = materialize(_different(content, performance), "changed-content")
     changed_sentiment = materialize(
