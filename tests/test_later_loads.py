@@ -66,8 +66,9 @@ def test_marts_equal_a_full_build(loaded):
         incremental.apply_load(wh, parts[2], "1")
 
 
-def test_a_small_load_writes_little_and_reaches_every_mart(spark, loaded):
+def test_a_small_load_writes_little_and_reaches_every_mart(spark, loaded, monkeypatch):
     wh, *_ = loaded
+    monkeypatch.setattr(incremental, "MOST_BROADCAST", 0)  # as for a load too large to send to every task
     first = wh.read_table("marts", "mart_comment_sentiment").where(
         "content_id IS NOT NULL AND comment_timestamp IS NOT NULL").orderBy("comment_id").first()
     moved = spark.createDataFrame([
