@@ -10,7 +10,8 @@ from bisect import bisect_left, insort
 from datetime import timedelta
 from decimal import Decimal, localcontext
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,17 +55,19 @@ def content_against_recent(content: DataFrame, wanted, days: int = RECENT_DAYS)
     cells = rated.select("*", F.explode(F.array(F.struct(home.alias("cell"), F.lit(True).alias("own")),
                                                 F.struct((home + 1).alias("cell"), F.lit(False).alias("own")))).alias("place"))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("at", ignore_index=True)
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("at")
+        rates = rows["engagement_rate"].to_pylist()
         with localcontext(prec=60):
-            found = recent_medians(rows["at"].tolist(), rows["engagement_rate"].tolist(), span)
-            rows["recent_contents"] = [n for n, _ in found]
-            rows["median"] = [median for _, median in found]
-            rows["above"] = [None if median is None else rate - median for rate, (_, median) in zip(rows["engagement_rate"], found)]
-        return rows.loc[rows["own"] & rows["wanted"], ["platform", "content_id", "account_name", "published_at", "engagement_rate",
-                                                       "recent_contents", "median", "above"]]
+            found = recent_medians(rows["at"].to_pylist(), rates, span)
+            above = [None if median is None else rate - median for rate, (_, median) in zip(rates, found)]
+        compared = rows.select(["platform", "content_id", "account_name", "published_at", "engagement_rate"]).append_column(
+            "recent_contents", pa.array([n for n, _ in found], pa.int64())).append_column(
+            "median", pa.array([median for _, median in found], pa.decimal128(38, 22))).append_column(
+            "above", pa.array(above, pa.decimal128(38, 22)))
+        return compared.filter(pc.and_(rows["own"], rows["wanted"]))
 
-    compared = cells.select("*", "place.cell", "place.own").drop("place").groupBy("platform", "account_name", "cell").applyInPandas(
+    compared = cells.select("*", "place.cell", "place.own").drop("place").groupBy("platform", "account_name", "cell").applyInArrow(
         compare, COMPARED)
     return compared.select(
         "platform", "content_id", "account_name", "published_at", round_half_up(F.col("engagement_rate"), 2).alias("engagement_rate"),

@@ -12,7 +12,7 @@ import heapq
 from functools import reduce
 from itertools import groupby
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,8 @@ from engagelens.session import configure, materialize
 HOUR = 3_600_000_000
 PAIR_HOURS = 24
 CELL_HOURS = 16 * 24
-POSTS = "account_name string, platform string, content_id string, at long"
+SETTLED = pa.schema([("account_name", pa.string()), ("platform", pa.string()), ("content_id", pa.string()), ("at", pa.int64()),
+                     ("partner_id", pa.string())])
 
 
 def pair_cell(posts: list[tuple[int, str, str]], begin: int, end: int, limit: int):
@@ -93,17 +94,20 @@ def cross_posts(posts: DataFrame, limit_hours: int = PAIR_HOURS, cell_hours: int
     found = [left.limit(0).select(F.col("content_id").alias("instagram_id"), F.col("content_id").alias("tiktok_id"))]
 
     def settle(width: int):
-        def cell(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            begin = origin + int(key[1]) * width
-            pairs, rest = pair_cell(list(zip(rows["at"].tolist(), rows["platform"], rows["content_id"])), begin, begin + width, limit)
-            return pd.DataFrame([(key[0], "instagram", i, None, t) for i, t in pairs] + [(key[0], p, i, at, None) for at, p, i in rest],
-                                columns=["account_name", "platform", "content_id", "at", "partner_id"]).astype({"at": "Int64"})
+        def cell(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            begin = origin + key[1].as_py() * width
+            pairs, rest = pair_cell(list(zip(*(rows[c].to_pylist() for c in ("at", "platform", "content_id")))), begin, begin + width, limit)
+            settled = [(key[0].as_py(), "instagram", i, None, t) for i, t in pairs]
+            settled += [(key[0].as_py(), p, i, at, None) for at, p, i in rest]
+            return pa.Table.from_pylist([dict(zip(SETTLED.names, row)) for row in settled], schema=SETTLED)
         return cell
 
     while not left.isEmpty():
         cells = left.withColumn("cell", F.expr(f"(at - {origin}L) div {width}L"))
-        settled = materialize(cells.groupBy("account_name", "cell").applyInPandas(settle(width), POSTS + ", partner_id string"), "posts")
-        found.append(settled.where("partner_id IS NOT NULL").select(F.col("content_id").alias("instagram_id"), F.col("partner_id").alias("tiktok_id")))
+        settled = materialize(cells.groupBy("account_name", "cell").applyInArrow(
+            settle(width), "account_name string, platform string, content_id string, at long, partner_id string"), "posts")
+        found.append(settled.where("partner_id IS NOT NULL").select(
+            F.col("content_id").alias("instagram_id"), F.col("partner_id").alias("tiktok_id")))
         left = settled.where("partner_id IS NULL").drop("partner_id")
         width *= 4
     return reduce(DataFrame.union, found)
