@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from engagelens.plans import quality
 from engagelens.plans.models import MART_MODELS, MODEL_LAYERS, Models
 from engagelens.plans.reports import REPORTS, run_report
 from engagelens.schemas import RAW_TABLES
-from engagelens.sources.contract import assert_sources, check_sources
+from engagelens.sources.contract import SourceContractError, assert_sources, check_sources
 from engagelens.sources.csv import csv_path, read_csv_text
 from engagelens.sources.load import add_lineage, latest_load_id, new_load_id, reconcile, replace_table
 from engagelens.sources.raw import read_all_raw
@@ -124,20 +125,28 @@ def report_preview(spark: SparkSession, models: Models, names=tuple(REPORTS), pr
     return spark.createDataFrame(rows, "report string, row_count long, columns string")
 
 
-def _attempt(step: Callable[[], object], retries: int) -> object:
+def _attempt(step: Callable[[], object], retries: int, wait_seconds: float) -> object:
+    """Run a step again after a failure, each time after twice the wait; a broken source contract fails at once."""
     for attempt in range(retries + 1):
         try:
             return step()
+        except SourceContractError:
+            raise
         except Exception:
             if attempt == retries:
                 raise
-            log.warning("step failed, retrying (%d of %d)", attempt + 1, retries, exc_info=True)
+            wait = wait_seconds * 2**attempt
+            log.warning("step failed, retrying in %s s (%d of %d)", wait, attempt + 1, retries, exc_info=True)
+            sleep(wait)
     return None
 
 
 def full_refresh(spark: SparkSession, csv_dir: str, warehouse: Warehouse, retries: int = 2,
-                 multiline: bool = True, progress: Progress | None = None) -> DataFrame:
-    """Load, build, test, then the five reports; returns (step, status) for 8 steps."""
+                 multiline: bool = True, progress: Progress | None = None, wait_seconds: float = 120) -> DataFrame:
+    """Load, build, test, then the five reports; returns (step, status) for 8 steps.
+
+    A failed step other than the tests is tried again after ``wait_seconds``, then after twice as long.
+    """
     statuses: list[tuple[str, str]] = []
     blocked = False
     state: dict[str, object] = {}
@@ -163,7 +172,7 @@ def full_refresh(spark: SparkSession, csv_dir: str, warehouse: Warehouse, retrie
             statuses.append((name, "skipped"))
             continue
         try:
-            _attempt(step, 0 if name == "test" else retries)
+            _attempt(step, 0 if name == "test" else retries, wait_seconds)
             statuses.append((name, "ok"))
         except Exception:
             log.exception("refresh step %s failed", name)
