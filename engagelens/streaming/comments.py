@@ -29,7 +29,7 @@ from engagelens.plans.incremental import replacing_comments
 from engagelens.plans.refresh import COMMENT_MART
 from engagelens.schemas import NEGATIVE, NEUTRAL, POSITIVE, STG_COMMENTS
 from engagelens.session import materialize
-from engagelens.sources.warehouse import Warehouse
+from engagelens.sources.warehouse import MOST_CHANGES, Warehouse, with_keys
 
 RAW_COMMENT_COLUMNS = (
     "social_media", "post_id", "comment_id", "comment_timestamp", "predicted_sentiment",
@@ -101,14 +101,24 @@ def _add_counts(warehouse: Warehouse, stored: DataFrame, replacing: DataFrame, s
 def merge_batch(warehouse: Warehouse, raw: DataFrame, sink: str, label: str) -> None:
     """Merge one batch of raw rows, named by ``label``, and keep the sink's summary in step."""
     versions = comment_versions(raw)
-    arrived = greatest_per_key(versions, F.struct("platform", "comment_id"), "_key", [F.col("comment_timestamp")],
-                               versions.columns).drop("_key")
+    # Raw rows are parsed again after the choice, so that each value is shuffled once.
+    winners = greatest_per_key(versions, F.struct("platform", "comment_id"), "_key", [F.col("comment_timestamp")], [RAW])
+    arrived = materialize(comment_versions(winners.select("_key.platform", f"{RAW}.*")), "arrived-comments")
     if not warehouse.exists("marts", COMMENT_MART):
         warehouse.write_table(versions.limit(0), "marts", COMMENT_MART)
-    stored = warehouse.read_table("marts", COMMENT_MART, versions.schema)
-    replacing = materialize(replacing_comments(stored, arrived, ["comment_timestamp", RAW]), "streamed-comments")
+    shared = warehouse.shared_keys(arrived, "marts", COMMENT_MART)
+    stored = warehouse.read_table("marts", COMMENT_MART, versions.schema, only=shared)
+    known = with_keys(arrived, shared, COMMENT_MART)
+    replacing = materialize(replacing_comments(stored, known, ["comment_timestamp", RAW]), "streamed-comments")
+    new = with_keys(arrived, shared, COMMENT_MART, "left_anti")
     if SUMMARIES[sink]:
-        _add_counts(warehouse, stored, replacing, sink, label)
+        both = replacing.unionByName(new.withColumn("_old", F.lit(None).cast(replacing.schema["_old"].dataType)))
+        _add_counts(warehouse, warehouse.read_table("marts", COMMENT_MART, versions.schema), both, sink, label)
+    if len(warehouse.current_versions("marts", COMMENT_MART)) > MOST_CHANGES:
+        warehouse.change_rows(replacing.drop("_old").unionByName(new), "marts", COMMENT_MART)
+        return
+    if not new.isEmpty():
+        warehouse.add_rows(new, "marts", COMMENT_MART)
     if not replacing.isEmpty():
         warehouse.change_rows(replacing.drop("_old"), "marts", COMMENT_MART)
 

@@ -57,3 +57,13 @@ def test_resumed_stream_equals_batch(spark, tmp_path, sink):
             "platform", F.date_trunc("hour", "comment_timestamp").alias("hour_start")).agg(
             F.count("*").alias("comments"), F.count_if(F.col("sentiment") == "negativo").alias("negative"))
         assert _rows(comments.stream_hourly(wh)) == _rows(expected)
+
+
+def test_only_replaced_comments_are_written_as_changes(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for label, rows in (("first", EARLY), ("second", LATE)):
+        raw = spark.createDataFrame(rows, comments.RAW_COMMENT_SCHEMA).withColumn("platform", F.lit("instagram"))
+        comments.merge_batch(wh, raw, "mart", label)
+    changes = [v for v in wh.versions("marts", "mart_comment_sentiment") if v.endswith("-change")]
+    changed = [r.comment_id for v in changes for r in spark.read.parquet(v).collect()]
+    assert sorted(changed) == ["c1", "c2", "c3"]
