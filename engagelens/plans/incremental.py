@@ -13,16 +13,17 @@ against the stored comments, which are written last.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagelens.functions import parse_epoch_timestamp
+from engagelens.operators import union_all
 from engagelens.plans import intermediate, marts, staging
 from engagelens.plans.models import Models
 from engagelens.plans.refresh import COMMENT_MART, SENTIMENT_MART, store_marts
-from engagelens.schemas import MODEL_KEYS, RAW_TABLES, STG_COMMENTS
+from engagelens.schemas import MODEL_KEYS, PLATFORMS, RAW_TABLES, STG_COMMENTS
 from engagelens.session import materialize
 from engagelens.sources.contract import assert_sources, check_sources
 from engagelens.sources.csv import csv_path, read_csv_text
@@ -40,10 +41,14 @@ NOT_NEWER = "a load must be newer than those stored, or the last one again"
 
 
 def first_load(warehouse: Warehouse, exports: Mapping[str, DataFrame], load_id: str) -> None:
-    """Store the five raw tables of a first load and build the marts from them."""
+    """Store the five raw tables of a first load and build the marts from them.
+
+    The content is staged once, as the copies that later loads build upon.
+    """
     for name in RAW_TABLES:
         warehouse.write_table(add_lineage(exports[name], load_id), "raw", name)
-    store_marts(Models({n: warehouse.read_table("raw", n) for n in RAW_TABLES}), warehouse)
+    staged = {name: staged_copy(warehouse, name) for name in STAGED_CONTENT}
+    store_marts(Models({n: warehouse.read_table("raw", n) for n in RAW_TABLES}, staged=staged), warehouse)
 
 
 def append_raw(warehouse: Warehouse, exports: Mapping[str, DataFrame], load_id: str) -> None:
@@ -64,12 +69,13 @@ def staged_copy(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read_table("staging", name)
 
 
-def replacing_comments(stored: DataFrame, arrived: DataFrame, rank: list[str]) -> DataFrame:
+def replacing_comments(stored: DataFrame, arrived: DataFrame, rank: list[str],
+                       keys: Sequence[str] = MODEL_KEYS[COMMENT_MART]) -> DataFrame:
     """The ``arrived`` comments that are new or replace their stored version, which is given in ``_old``.
 
     ``arrived`` has one row for each comment.  It replaces one whose ``rank`` is not greater (NULL lowest).
     """
-    keys = list(MODEL_KEYS[COMMENT_MART])
+    keys = list(keys)
     old = stored.join(arrived.select(*keys), keys, "left_semi").select(*keys, F.struct(*arrived.columns).alias("_old"))
     new = F.struct(*arrived.columns)
     wins = F.struct(*rank) >= F.struct(*[F.col(f"_old.{c}").alias(c) for c in rank])
@@ -77,6 +83,17 @@ def replacing_comments(stored: DataFrame, arrived: DataFrame, rank: list[str]) -
         F.col("_old").isNull() | (wins & ~new.eqNullSafe(F.col("_old")))).select(*arrived.columns, "_old")
 
 
+def _replacing_exports(stored: DataFrame, exports: Mapping[str, DataFrame]) -> DataFrame:
+    """``replacing_comments`` for the comment exports among ``exports``.
+
+    Each platform is merged by comment id alone, as staging has already shuffled its rows.
+    """
+    parts = [replacing_comments(stored.where(F.col("platform") == p), staging.stg_comments(exports[f"{p}_comments"], p),
+                                ["comment_timestamp"], ["comment_id"])
+             for p in PLATFORMS if f"{p}_comments" in exports]
+    return union_all(parts or [replacing_comments(stored, stored.limit(0), ["comment_timestamp"])])
+
+
 def _different(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """``rows`` that ``stored`` lacks or holds with other values; ``_is_new`` tells which."""
     old = stored.join(rows.select(*CONTENT), CONTENT, "left_semi").select(*CONTENT, F.struct(*rows.columns).alias("_old"))
@@ -114,14 +131,16 @@ def apply_load(warehouse: Warehouse, exports: Mapping[str, DataFrame], load_id:
     performance, comments, sentiment = (warehouse.read_table("marts", n) for n in (CONTENT_MART, COMMENT_MART, SENTIMENT_MART))
 
     content = materialize(_changed_content(warehouse, exports, load_id), "touched-content")
-    arrived = [staging.stg_comments(exports[f"{p}_comments"], p) for p in ("instagram", "tiktok") if f"{p}_comments" in exports]
-    staged = arrived[0].unionByName(arrived[-1]) if len(arrived) > 1 else arrived[0] if arrived else comments.limit(0)
-    replacing = materialize(replacing_comments(comments, staged, ["comment_timestamp"]), "replacing-comments")
+    replacing = materialize(_replacing_exports(comments, exports), "replacing-comments")
 
     touched = (content.select(*CONTENT).union(replacing.select(*CONTENT))
                .union(replacing.where("_old IS NOT NULL").select("_old.platform", "_old.content_id")).distinct())
     touched = materialize(touched, "touched")
-    comments_now = overlay(comments, replacing.drop("_old"), MODEL_KEYS[COMMENT_MART])
+    # Replaced versions are counted out again, so stored comments need not be matched by their ids.
+    counted = [*CONTENT, "sentiment"]
+    comments_now = union_all([
+        comments.select(*counted, F.lit(1).alias("times")), replacing.select(*counted, F.lit(1).alias("times")),
+        replacing.where("_old IS NOT NULL").select(*[f"_old.{c}" for c in counted], F.lit(-1).alias("times"))])
     if touched.count() <= MOST_BROADCAST:  # otherwise comments meet the touched content after they are counted
         comments_now = comments_now.join(F.broadcast(touched), CONTENT, "left_semi")
     performance_now = overlay(performance, content, CONTENT).join(touched, CONTENT, "left_semi")
@@ -167,7 +186,8 @@ def load_comment_mart(warehouse: Warehouse, instagram: DataFrame, tiktok: DataFr
 def upsert_comments(warehouse: Warehouse, instagram: DataFrame, tiktok: DataFrame) -> DataFrame:
     """Merge a later comment load into the comment mart; per comment the latest time, then the later load wins."""
     stored = warehouse.read_table("marts", COMMENT_MART).select(*STG_COMMENTS)
-    replacing = materialize(replacing_comments(stored, _staged_comments(instagram, tiktok), ["comment_timestamp"]), "comments")
+    exports = {"instagram_comments": instagram, "tiktok_comments": tiktok}
+    replacing = materialize(_replacing_exports(stored, exports), "comments")
     if not replacing.isEmpty():
         warehouse.change_rows(replacing.drop("_old"), "marts", COMMENT_MART)
     return warehouse.read_table("marts", COMMENT_MART).select(*STG_COMMENTS)
