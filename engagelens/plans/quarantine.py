@@ -26,54 +26,67 @@ from engagelens.sources.warehouse import Warehouse
 
 REASONS = "reasons"
 SET_ASIDE = "rows_set_aside"
-CONTENT_MODELS = {"stg_instagram_media": "stg_tiktok_posts", "stg_tiktok_posts": "stg_instagram_media"}
-COMMENT_MODELS = {"stg_instagram_comments": "stg_tiktok_comments", "stg_tiktok_comments": "stg_instagram_comments"}
+CONTENT_MODELS = ("stg_instagram_media", "stg_tiktok_posts")
+COMMENT_MODELS = ("stg_instagram_comments", "stg_tiktok_comments")
 PARENTS = {"stg_instagram_insights": "stg_instagram_media", "stg_instagram_comments": "stg_instagram_media",
            "stg_tiktok_comments": "stg_tiktok_posts"}
+# So many ids, some 100 bytes each, are sent to every task to mark their rows.
+MOST_BROADCAST_IDS = 2_000_000
 
 
 def _any_null(*columns: str) -> Column:
     return F.greatest(*[F.col(c).isNull() for c in columns])
 
 
-def _marked(rows: DataFrame, key: str, other: DataFrame | None, parents: DataFrame | None,
+def _few(ids: DataFrame, name: str) -> DataFrame:
+    """``ids`` computed once; unless there are very many, every task gets them, so that the rows they mark are not shuffled."""
+    found = materialize(ids, name)
+    return F.broadcast(found) if found.count() <= MOST_BROADCAST_IDS else found
+
+
+def _marked(rows: DataFrame, key: str, shared: DataFrame | None, parents: DataFrame | None,
             checks: dict[str, Column]) -> DataFrame:
     """``rows`` with their reasons, ascending; none is an empty array.
 
-    ``other`` holds the other platform's ids, ``parents`` the content that was kept.  Only ids that are
+    ``shared`` holds the ids of both platforms, ``parents`` the content that was kept.  Only ids that are
     shared or lack a parent are joined to the rows, so a viral post's comments find no partner.
     """
     checks = dict(checks)
-    if other is not None:
-        shared = rows.select(key).join(other.select(key), key, "left_semi").withColumn("_shared", F.lit(True))
-        rows = rows.join(shared, key, "left")
+    if shared is not None:
+        rows = rows.join(shared.withColumn("_shared", F.lit(True)), key, "left")
         checks["shared_id"] = F.col("_shared").isNotNull()
     if parents is not None:
-        lost = (rows.select("content_id").where("content_id IS NOT NULL").distinct()
-                .join(parents.select("content_id"), "content_id", "left_anti").withColumn("_orphan", F.lit(True)))
-        rows = rows.join(lost, "content_id", "left")
+        lost = _few(rows.select("content_id").where("content_id IS NOT NULL").distinct()
+                    .join(parents.select("content_id"), "content_id", "left_anti"), "lost-content")
+        rows = rows.join(lost.withColumn("_orphan", F.lit(True)), "content_id", "left")
         checks["orphan"] = F.col("_orphan").isNotNull()
     found = F.array_compact(F.array(*[F.when(checks[name], name) for name in sorted(checks)]))
     return rows.withColumn(REASONS, found).drop("_shared", "_orphan")
 
 
+def _shared_ids(models: Models, pair: tuple[str, str], key: str) -> DataFrame:
+    first, second = (models.get(model).select(key) for model in pair)
+    return _few(first.join(second, key, "left_semi"), "shared-ids")
+
+
 def mark_rows(models: Models) -> dict[str, DataFrame]:
     """Every staged model with a column ``reasons``; content first, as the others depend on what is kept of it."""
     negative = {model: F.coalesce(F.least(*metrics) < 0, F.lit(False)) for model, _, metrics in NON_NEGATIVE_METRICS}
     marked = {}
-    for model, other in CONTENT_MODELS.items():
+    shared = _shared_ids(models, CONTENT_MODELS, "content_id")
+    for model in CONTENT_MODELS:
         checks = {"missing": _any_null("account_name", "published_at", "content_format"), "negative": negative[model]}
-        marked[model] = materialize(_marked(models.get(model), "content_id", models.get(other), None, checks), model)
+        marked[model] = materialize(_marked(models.get(model), "content_id", shared, None, checks), model)
     confidence = F.col("confidence_sentiment")
+    shared = _shared_ids(models, COMMENT_MODELS, "comment_id")
     for model, parent in PARENTS.items():
-        checks, other = {}, None
-        if model in COMMENT_MODELS:
-            other = models.get(COMMENT_MODELS[model])
+        checks, is_comment = {}, model in COMMENT_MODELS
+        if is_comment:
             checks = {"missing": _any_null("content_id", "comment_timestamp", "sentiment"),
                       "label": ~F.col("sentiment").isin(*SENTIMENT_LABELS), "confidence": (confidence < 0) | (confidence > 1)}
         kept = marked[parent].where(F.size(REASONS) == 0)
-        key = "comment_id" if model in COMMENT_MODELS else "content_id"
-        marked[model] = materialize(_marked(models.get(model), key, other, kept, checks), model)
+        key = "comment_id" if is_comment else "content_id"
+        marked[model] = materialize(_marked(models.get(model), key, shared if is_comment else None, kept, checks), model)
     return marked
 
 

@@ -10,7 +10,7 @@ import glob
 import pyarrow.parquet as pq
 import pytest
 
-from engagelens.plans import incremental, marts, publish
+from engagelens.plans import incremental, marts, publish, quarantine
 from engagelens.schemas import INSIGHT_COUNTERS, TIKTOK_CLICK_COLUMNS, TIKTOK_DECIMAL_COLUMNS, TIKTOK_LONG_COLUMNS
 from engagelens.sources.warehouse import Warehouse
 
@@ -54,6 +54,19 @@ def test_a_first_load_stages_content_once(spark, raw, tmp_path):
     assert {name: wh.versions("staging", name) for name in staged} == staged
 
 
+def test_rows_are_marked_without_a_shuffle(spark):
+    content = spark.createDataFrame([("p1",)], "content_id string")
+    comments = spark.createDataFrame([("c1", "p1"), ("c2", "p2"), ("c3", None)], "comment_id string, content_id string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = quarantine._marked(comments, "comment_id", None, content, {})
+        assert {r["comment_id"]: r["reasons"] for r in marked.collect()} == {"c1": [], "c2": ["orphan"], "c3": []}
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_withdrawn_comments_are_counted_out(spark):
     rows = [("tiktok", "p1", "negativo", 1), ("tiktok", "p1", None, 1), ("tiktok", "p1", "negativo", -1), ("tiktok", "p1", "neutro", 1)]
     counts = marts.comment_counts(spark.createDataFrame(rows, "platform string, content_id string, sentiment string, times int"))
