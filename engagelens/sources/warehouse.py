@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -31,10 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from engagelens.operators import greatest_per_key
+from engagelens.operators import greatest_per_key, union_all
 from engagelens.schemas import MODEL_KEYS
 from engagelens.session import materialize
-from engagelens.sources.raw import VERSION, versions
+from engagelens.sources.raw import VERSION, mark_written, versions
 
 TABLE_LAYERS = ("raw", "marts")
 VIEW_LAYERS = ("staging", "intermediate")
@@ -42,7 +42,7 @@ LAYERS = ("raw", "staging", "intermediate", "marts")
 VIEWS = "views"
 MOST_CHANGES = 32
 KEY_HASH = "_key_hash"
-# So many hashes, some 30 bytes each, are sent to every task to pick out rows.
+# So many hashes, some 30 bytes each, are sent to a task at once to pick out rows.
 MOST_BROADCAST_KEYS = 2_000_000
 
 
@@ -56,11 +56,16 @@ def overlay(table: DataFrame, changes: DataFrame, keys: Iterable[str]) -> DataFr
     return table.join(changes.select(*keys), keys, "left_anti").unionByName(changes).select(*table.columns)
 
 
-def with_keys(rows: DataFrame, hashes: DataFrame | None, name: str, how: str = "left_semi") -> DataFrame:
-    """The ``rows`` of table ``name`` whose key has one of the ``hashes``; with ``left_anti``, all others."""
+def with_keys(rows: DataFrame, hashes: Sequence[DataFrame] | None, name: str, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` of table ``name`` whose key has one of the ``hashes``; with ``left_anti``, all others.
+
+    ``hashes`` are dealt over one or more parts by their remainder, so that no row is shuffled however many there are.
+    """
     if hashes is None:
         return rows
-    return rows.join(hashes, F.xxhash64(*[rows[c] for c in MODEL_KEYS[name]]) == hashes[KEY_HASH], how)
+    key = F.xxhash64(*[rows[c] for c in MODEL_KEYS[name]])
+    return union_all([rows.where(F.pmod(key, F.lit(len(hashes))) == i).join(F.broadcast(part), key == part[KEY_HASH], how)
+                      for i, part in enumerate(hashes)])
 
 
 @dataclass
@@ -123,6 +128,19 @@ class Warehouse:
         """Add ``df`` to a stored table."""
         df.write.parquet(self.new_version(layer, name, "add", label))
 
+    def prepare_rows(self, df: DataFrame, layer: str, name: str) -> str:
+        """Write ``df`` where ``publish_rows`` can add it to a stored table; return its path.
+
+        Until then only those who know the path read it.
+        """
+        path = self.new_version(layer, name, "add")
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        return path
+
+    def publish_rows(self, path: str) -> None:
+        """Add prepared rows to their table."""
+        mark_written(self.spark, path)
+
     def change_rows(self, df: DataFrame, layer: str, name: str, label: str | None = None) -> None:
         """Put the rows of ``df``, one for each key, in place of those with the same key."""
         if len(self.current_versions(layer, name)) > MOST_CHANGES:
@@ -130,18 +148,21 @@ class Warehouse:
         else:
             df.write.parquet(self.new_version(layer, name, "change", label))
 
-    def shared_keys(self, rows: DataFrame, layer: str, name: str) -> DataFrame:
-        """Hashes of the keys that both ``rows`` and the stored table have, as ``read_table`` takes them.
+    def contested_keys(self, rows: DataFrame, layer: str, name: str) -> list[DataFrame]:
+        """Hashes of the keys that ``rows`` has several times or shares with the stored table, as ``read_table`` takes them.
 
-        Only hashes are shuffled, not the stored rows.
+        Only hashes are shuffled, not the rows.
         """
         keys = F.xxhash64(*MODEL_KEYS[name]).alias(KEY_HASH)
-        stored = self.spark.read.schema(rows.schema).parquet(*self.current_versions(layer, name)).select(keys)
-        shared = materialize(rows.select(keys).join(stored, KEY_HASH, "left_semi"), "shared-keys")
-        return F.broadcast(shared) if shared.count() <= MOST_BROADCAST_KEYS else shared
+        stored = self.spark.read.schema(rows.schema).parquet(*self.current_versions(layer, name))
+        both = rows.select(keys, F.lit(True).alias("arrived")).union(stored.select(keys, F.lit(False)))
+        found = both.groupBy(KEY_HASH).agg(F.count("*").alias("times"), F.bool_or("arrived").alias("arrived"))
+        contested = materialize(found.where("arrived AND times > 1").select(KEY_HASH), "contested-keys")
+        parts = contested.count() // MOST_BROADCAST_KEYS + 1
+        return [contested.where(F.pmod(KEY_HASH, F.lit(parts)) == i) for i in range(parts)]
 
     def read_table(self, layer: str, name: str, schema: StructType | None = None,
-                   only: DataFrame | None = None) -> DataFrame:
+                   only: Sequence[DataFrame] | None = None) -> DataFrame:
         """A stored table; with ``schema``, columns that a version lacks are NULL.
 
         ``only`` has hashes of the keys to read.

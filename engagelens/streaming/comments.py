@@ -99,26 +99,34 @@ def _add_counts(warehouse: Warehouse, stored: DataFrame, replacing: DataFrame, s
 
 
 def merge_batch(warehouse: Warehouse, raw: DataFrame, sink: str, label: str) -> None:
-    """Merge one batch of raw rows, named by ``label``, and keep the sink's summary in step."""
+    """Merge one batch of raw rows, named by ``label``, and keep the sink's summary in step.
+
+    Most comments arrive once and are new.  They are written as they come; only the others are
+    shuffled to find the winning version.
+    """
     versions = comment_versions(raw)
-    # Raw rows are parsed again after the choice, so that each value is shuffled once.
-    winners = greatest_per_key(versions, F.struct("platform", "comment_id"), "_key", [F.col("comment_timestamp")], [RAW])
-    arrived = materialize(comment_versions(winners.select("_key.platform", f"{RAW}.*")), "arrived-comments")
     if not warehouse.exists("marts", COMMENT_MART):
         warehouse.write_table(versions.limit(0), "marts", COMMENT_MART)
-    shared = warehouse.shared_keys(arrived, "marts", COMMENT_MART)
-    stored = warehouse.read_table("marts", COMMENT_MART, versions.schema, only=shared)
-    known = with_keys(arrived, shared, COMMENT_MART)
-    replacing = materialize(replacing_comments(stored, known, ["comment_timestamp", RAW]), "streamed-comments")
-    new = with_keys(arrived, shared, COMMENT_MART, "left_anti")
+    contested = warehouse.contested_keys(versions, "marts", COMMENT_MART)
+    # Raw rows are parsed again after the choice, so that each value is shuffled once.
+    winners = greatest_per_key(with_keys(versions, contested, COMMENT_MART), F.struct("platform", "comment_id"), "_key",
+                               [F.col("comment_timestamp")], [RAW])
+    arrived = materialize(comment_versions(winners.select("_key.platform", f"{RAW}.*")), "arrived-comments")
+    stored = warehouse.read_table("marts", COMMENT_MART, versions.schema, only=contested)
+    merged = materialize(replacing_comments(stored, arrived, ["comment_timestamp", RAW]), "streamed-comments")
+    replacing = merged.where("_old IS NOT NULL")
+    # The new comments are counted before they join the mart, so that a replayed batch counts them as well.
+    path = warehouse.prepare_rows(with_keys(versions, contested, COMMENT_MART, "left_anti").unionByName(
+        merged.where("_old IS NULL").drop("_old")), "marts", COMMENT_MART)
+    new = warehouse.spark.read.schema(versions.schema).parquet(path)
     if SUMMARIES[sink]:
-        both = replacing.unionByName(new.withColumn("_old", F.lit(None).cast(replacing.schema["_old"].dataType)))
+        both = replacing.unionByName(new.withColumn("_old", F.lit(None).cast(merged.schema["_old"].dataType)))
         _add_counts(warehouse, warehouse.read_table("marts", COMMENT_MART, versions.schema), both, sink, label)
     if len(warehouse.current_versions("marts", COMMENT_MART)) > MOST_CHANGES:
         warehouse.change_rows(replacing.drop("_old").unionByName(new), "marts", COMMENT_MART)
         return
     if not new.isEmpty():
-        warehouse.add_rows(new, "marts", COMMENT_MART)
+        warehouse.publish_rows(path)
     if not replacing.isEmpty():
         warehouse.change_rows(replacing.drop("_old"), "marts", COMMENT_MART)
 

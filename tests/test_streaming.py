@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from engagelens.plans import staging
+from engagelens.session import materialize
+from engagelens.sources import warehouse
 from engagelens.sources.warehouse import Warehouse
 from engagelens.streaming import comments
 
@@ -67,3 +69,37 @@ def test_only_replaced_comments_are_written_as_changes(spark, tmp_path):
     changes = [v for v in wh.versions("marts", "mart_comment_sentiment") if v.endswith("-change")]
     changed = [r.comment_id for v in changes for r in spark.read.parquet(v).collect()]
     assert sorted(changed) == ["c1", "c2", "c3"]
+
+
+def test_new_comments_are_written_once(spark, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(comments, "materialize", lambda df, name: copies.append(materialize(df, name)) or copies[-1])
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    raw = spark.createDataFrame(EARLY, comments.RAW_COMMENT_SCHEMA).withColumn("platform", F.lit("instagram"))
+    comments.merge_batch(wh, raw, "mart", "first")
+    assert comments.stream_mart(wh).count() == 3
+    assert [copy.count() for copy in copies] == [0, 0]
+
+
+def test_batch_that_stops_before_its_new_comments_are_added(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    raw = spark.createDataFrame(EARLY + LATE, comments.RAW_COMMENT_SCHEMA).withColumn("platform", F.lit("instagram"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Warehouse, "publish_rows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            comments.merge_batch(wh, raw, "counts", "first")
+    assert comments.stream_mart(wh).count() == 0
+    comments.merge_batch(wh, raw, "counts", "first")
+    assert comments.stream_mart(wh).count() == 3
+    assert sorted((r.content_id, r.total) for r in comments.stream_counts(wh).collect()) == [("p1", 1), ("p2", 1), ("p3", 1)]
+
+
+def test_many_repeated_comments_are_picked_out_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "MOST_BROADCAST_KEYS", 1)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for label, rows in (("first", EARLY), ("second", LATE)):
+        raw = spark.createDataFrame(rows, comments.RAW_COMMENT_SCHEMA).withColumn("platform", F.lit("instagram"))
+        comments.merge_batch(wh, raw, "mart", label)
+    assert len(wh.contested_keys(comments.comment_versions(raw), "marts", comments.COMMENT_MART)) == 4
+    assert _rows(comments.stream_mart(wh)) == _rows(staging.stg_instagram_comments(
+        spark.createDataFrame(EARLY + LATE, comments.RAW_COMMENT_SCHEMA)))
